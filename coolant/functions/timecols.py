@@ -7,7 +7,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def col(c) -> Column:

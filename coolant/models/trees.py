@@ -1,0 +1,74 @@
+"""Tree ensembles exported from fitted MLlib GBT models for step-by-step scoring.
+
+Recursive forecasts need a prediction per step inside a grouped pandas function, where an
+MLlib model cannot be called. A fitted model's node table is read with Spark from its saved
+Parquet data and turned into flat arrays (feature, threshold, children, leaf value) per
+tree; scoring walks them with NumPy and equals ``transform`` on continuous features.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+
+@dataclass
+class TreeArrays:
+    """Flat arrays of all trees: node ``i`` of tree ``t`` is at ``offsets[t] + i``."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    roots: np.ndarray
+    weights: np.ndarray
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """Scores rows of ``x`` (n x features): weighted sum of leaf values."""
+        x = np.atleast_2d(np.asarray(x, dtype=float))
+        total = np.zeros(x.shape[0])
+        rows = np.arange(x.shape[0])
+        for root, w in zip(self.roots, self.weights):
+            node = np.full(x.shape[0], root)
+            while True:
+                f = self.feature[node]
+                inner = f >= 0
+                if not inner.any():
+                    break
+                go_left = x[rows[inner], f[inner]] <= self.threshold[node[inner]]
+                node[inner] = np.where(go_left, self.left[node[inner]], self.right[node[inner]])
+            total += w * self.value[node]
+        return total
+
+
+def export_trees(spark, model_path: str, tree_weights) -> TreeArrays:
+    """Read a saved GBT model's node table into ``TreeArrays``.
+
+    The node table holds one row per (tree, node) and is small (trees x nodes), so it is
+    collected once to the driver and broadcast to the scoring tasks.
+    """
+    nodes = spark.read.parquet(f"{model_path}/data").select(
+        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
+        "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold").toPandas()
+    nodes = nodes.sort_values(["treeID", "id"]).reset_index(drop=True)
+    n_trees = int(nodes["treeID"].max()) + 1
+    sizes = nodes.groupby("treeID")["id"].max().reindex(range(n_trees)).fillna(-1).astype(int).to_numpy() + 1
+    offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    total = int(sizes.sum())
+    feature = np.full(total, -1, dtype=np.int64)
+    threshold = np.zeros(total)
+    left = np.full(total, -1, dtype=np.int64)
+    right = np.full(total, -1, dtype=np.int64)
+    value = np.zeros(total)
+    base = offsets[nodes["treeID"].to_numpy()]
+    idx = base + nodes["id"].to_numpy()
+    is_inner = nodes["leftChild"].to_numpy() >= 0
+    value[idx] = nodes["prediction"].to_numpy()
+    feature[idx[is_inner]] = nodes["featureIndex"].to_numpy()[is_inner]
+    threshold[idx[is_inner]] = [t[0] for t in nodes["leftCategoriesOrThreshold"].to_numpy()[is_inner]]
+    left[idx[is_inner]] = base[is_inner] + nodes["leftChild"].to_numpy()[is_inner]
+    right[idx[is_inner]] = base[is_inner] + nodes["rightChild"].to_numpy()[is_inner]
+    roots = offsets + 0
+    return TreeArrays(feature, threshold, left, right, value, roots, np.asarray(list(tree_weights), dtype=float))

@@ -29,30 +29,30 @@ def asof_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     rows gives NULLs. Right rows must be unique per key and time.
     """
     b_us = bucket_seconds * 1_000_000
-    w = Window.partitionBy("__rk").orderBy("__rt")
-    r = right.select(F.col(right_key).alias("__rk"), epoch_micros(right_ts).alias("__rt"),
-                     F.col(right_ts).alias("__rts"), *right_columns)
-    r = r.withColumn("__rnext", F.lead("__rt").over(w))
-    summary = r.groupBy("__rk").agg(F.min("__rt").alias("__first"), F.max("__rt").alias("__last"))
-    start_b = F.floor(F.col("__rt") / b_us)
-    end_b = F.when(F.col("__rnext").isNull(), start_b).otherwise(F.floor((F.col("__rnext") - 1) / b_us))
-    r_buckets = r.withColumn("__b", F.explode(F.sequence(start_b, end_b)))
+    w = Window.partitionBy("__asof_rk").orderBy("__asof_rt")
+    r = right.select(F.col(right_key).alias("__asof_rk"), epoch_micros(right_ts).alias("__asof_rt"),
+                     F.col(right_ts).alias("__asof_rts"), *right_columns)
+    r = r.withColumn("__asof_rnext", F.lead("__asof_rt").over(w))
+    summary = r.groupBy("__asof_rk").agg(F.min("__asof_rt").alias("__asof_first"), F.max("__asof_rt").alias("__asof_last"))
+    start_b = F.floor(F.col("__asof_rt") / b_us)
+    end_b = F.when(F.col("__asof_rnext").isNull(), start_b).otherwise(F.floor((F.col("__asof_rnext") - 1) / b_us))
+    r_buckets = r.withColumn("__asof_b", F.explode(F.sequence(start_b, end_b)))
 
     lt = epoch_micros(left_ts)
-    probe = (F.when(F.col("__first").isNull(), F.lit(None).cast("long"))
-             .when(lt < F.col("__first"), F.col("__first") if before_first == "first" else F.lit(None).cast("long"))
-             .when(lt >= F.col("__last"), F.col("__last"))
+    probe = (F.when(F.col("__asof_first").isNull(), F.lit(None).cast("long"))
+             .when(lt < F.col("__asof_first"), F.col("__asof_first") if before_first == "first" else F.lit(None).cast("long"))
+             .when(lt >= F.col("__asof_last"), F.col("__asof_last"))
              .otherwise(lt))
-    l = (left.join(summary, left[left_key] == summary["__rk"], "left")
-         .withColumn("__probe", probe)
-         .withColumn("__pb", F.floor(F.col("__probe") / b_us))
-         .drop("__rk", "__first", "__last"))
+    l = (left.join(summary, left[left_key] == summary["__asof_rk"], "left")
+         .withColumn("__asof_probe", probe)
+         .withColumn("__asof_pb", F.floor(F.col("__asof_probe") / b_us))
+         .drop("__asof_rk", "__asof_first", "__asof_last"))
     # Names are unique across both sides, so the condition uses plain column names.
-    cond = ((F.col("__pb") == F.col("__b")) & (F.col(left_key) == F.col("__rk"))
-            & (F.col("__rt") <= F.col("__probe"))
-            & (F.col("__rnext").isNull() | (F.col("__probe") < F.col("__rnext"))))
+    cond = ((F.col("__asof_pb") == F.col("__asof_b")) & (F.col(left_key) == F.col("__asof_rk"))
+            & (F.col("__asof_rt") <= F.col("__asof_probe"))
+            & (F.col("__asof_rnext").isNull() | (F.col("__asof_probe") < F.col("__asof_rnext"))))
     joined = l.join(r_buckets, cond, "left")
     out = [F.col(c) for c in left.columns] + [F.col(c) for c in right_columns]
     if matched_ts_col:
-        out.append(F.col("__rts").alias(matched_ts_col))
+        out.append(F.col("__asof_rts").alias(matched_ts_col))
     return joined.select(*out)
