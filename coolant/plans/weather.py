@@ -187,3 +187,29 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(*[F.col(c) if c not in ("forecast_id", "issued_at") else F.col(c) for c in cols]).select(
         "source", "station_code", "timestamp", F.col("forecast_id").cast("bigint"),
         F.col("issued_at").cast("timestamp_ntz"), *WEATHER_MEASURES)
+
+
+def build_asof_weather(trace_once: DataFrame, halls: DataFrame, sites: DataFrame,
+                       hourly: DataFrame) -> DataFrame:
+    """Trace readings with their station's latest clean hourly weather at or before them.
+
+    Readings before a station's first hour take that first hour; a station without weather
+    leaves the weather columns NULL.
+    """
+    from coolant.operators.asof import asof_join
+
+    stations = halls.select("hall_id", "site_id").join(sites.select("site_id", "station_code"), "site_id", "left")
+    readings = trace_once.select("trace_id", "hall_id", "ts").join(
+        stations.select("hall_id", "station_code"), "hall_id", "left")
+    w = hourly.select(F.col("station_code").alias("__st"), F.col("timestamp").alias("__wts"), *WEATHER_MEASURES)
+    m = asof_join(readings, w, "station_code", "__st", "ts", "__wts", WEATHER_MEASURES,
+                  before_first="first", matched_ts_col="weather_ts")
+    return m.select("trace_id", "hall_id", "ts", "weather_ts", *WEATHER_MEASURES)
+
+
+def asof_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trace reading (once per trace_id) with the site's latest hourly weather."""
+    from coolant.plans.trace import read_trace_once
+
+    return build_asof_weather(read_trace_once(spark, data_dir), read_table(spark, data_dir, "halls"),
+                              read_table(spark, data_dir, "sites"), build_weather_hourly(spark, data_dir))

@@ -43,9 +43,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     test); a machine-local default would lose data when executors move.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     sc = spark.sparkContext
+    if not path:
+        path = sc.getCheckpointDir()
+    if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        # A single-machine session has no shared storage to name; a fresh private folder
+        # serves the same purpose for this session only.
+        import tempfile
+        path = tempfile.mkdtemp(prefix="coolant-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path
