@@ -26,21 +26,24 @@ class TreeArrays:
     weights: np.ndarray
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        """Scores rows of ``x`` (n x features): weighted sum of leaf values."""
+        """Scores rows of ``x`` (n x features): weighted sum of leaf values.
+
+        All trees are walked at once: a (rows x trees) matrix of current nodes moves one
+        level per iteration, so the loop runs as many times as the trees are deep.
+        """
         x = np.atleast_2d(np.asarray(x, dtype=float))
-        total = np.zeros(x.shape[0])
-        rows = np.arange(x.shape[0])
-        for root, w in zip(self.roots, self.weights):
-            node = np.full(x.shape[0], root)
-            while True:
-                f = self.feature[node]
-                inner = f >= 0
-                if not inner.any():
-                    break
-                go_left = x[rows[inner], f[inner]] <= self.threshold[node[inner]]
-                node[inner] = np.where(go_left, self.left[node[inner]], self.right[node[inner]])
-            total += w * self.value[node]
-        return total
+        node = np.broadcast_to(self.roots, (x.shape[0], self.roots.size)).copy()
+        rows = np.arange(x.shape[0])[:, None]
+        while True:
+            f = self.feature[node]
+            inner = f >= 0
+            if not inner.any():
+                break
+            value = x[np.broadcast_to(rows, node.shape), np.where(inner, f, 0)]
+            go_left = value <= self.threshold[node]
+            nxt = np.where(go_left, self.left[node], self.right[node])
+            node = np.where(inner, nxt, node)
+        return self.value[node] @ self.weights
 
 
 def export_trees(spark, model_path: str, tree_weights) -> TreeArrays:
