@@ -23,6 +23,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists and holds any data file or partition folder.
+
+    Partition-replacing writes leave no completion marker at the table root, so the folder's
+    content is what tells a written table from a new one.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return False
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hadoop_path))
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
                        fmt: str = "parquet") -> None:
     """Write ``df``, replacing only the partitions it holds."""
@@ -52,7 +66,7 @@ def upsert(spark: SparkSession, new_rows: DataFrame, path: str, key: Sequence[st
     """
     checkpoint_dir(spark)
     merged = new_rows
-    if table_exists(spark, path):
+    if has_data(spark, path):
         old = read_back(spark, path)
         touched = new_rows.select(*partition_cols).distinct()
         old_touched = old.join(touched, list(partition_cols), "left_semi")
