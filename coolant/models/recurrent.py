@@ -1,0 +1,257 @@
+"""A compact two-layer LSTM regressor in NumPy, trained inside one Spark task per series.
+
+Sequence models here are small (two layers of 64 units over 24-step windows of three
+features) and are fitted one per hall, so Spark distributes the halls and each task trains
+its hall's model on its own windows. The model follows the usual LSTM cell (input, forget,
+cell and output gates), dropout between the layers while training, a linear head on the
+last step's output, squared error and the Adam optimiser. Randomness (initial weights,
+shuffling, dropout) comes from a generator seeded per series, so a fit does not depend on
+partitioning or retries.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+HIDDEN = 64
+LAYERS = 2
+DROPOUT = 0.1
+LEARNING_RATE = 1e-3
+BATCH_SIZE = 32
+EPOCHS = 50
+ADAM_BETAS = (0.9, 0.999)
+ADAM_EPS = 1e-8
+
+
+def limit_blas_threads(threads: int = 1) -> None:
+    """Keep NumPy's BLAS to ``threads`` threads in this process (best effort).
+
+    Spark already runs one task per core; a multi-threaded BLAS inside every task would
+    oversubscribe the cores many times over on the small matrices used here.
+    """
+    import ctypes
+    import glob
+    import os
+
+    libdir = os.path.join(os.path.dirname(np.__file__), os.pardir, "numpy.libs")
+    for path in glob.glob(os.path.join(libdir, "*openblas*")):
+        try:
+            lib = ctypes.CDLL(path)
+        except OSError:
+            continue
+        for name in ("scipy_openblas_set_num_threads64_", "scipy_openblas_set_num_threads",
+                     "openblas_set_num_threads64_", "openblas_set_num_threads"):
+            if hasattr(lib, name):
+                getattr(lib, name)(threads)
+                return
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 * (1.0 + np.tanh(0.5 * x))
+
+
+@dataclass
+class LSTMRegressor:
+    """Weights of a stacked LSTM with a linear head; ``params`` maps names to arrays."""
+
+    n_features: int
+    hidden: int = HIDDEN
+    layers: int = LAYERS
+    params: dict[str, np.ndarray] = field(default_factory=dict)
+
+    @classmethod
+    def initialised(cls, n_features: int, rng: np.random.Generator, hidden: int = HIDDEN,
+                    layers: int = LAYERS) -> LSTMRegressor:
+        """Uniform(-1/sqrt(hidden), 1/sqrt(hidden)) initial weights."""
+        k = 1.0 / np.sqrt(hidden)
+        p = {}
+        n_in = n_features
+        for layer in range(layers):
+            p[f"wx{layer}"] = rng.uniform(-k, k, (n_in, 4 * hidden))
+            p[f"wh{layer}"] = rng.uniform(-k, k, (hidden, 4 * hidden))
+            p[f"b{layer}"] = rng.uniform(-k, k, 4 * hidden)
+            n_in = hidden
+        p["wy"] = rng.uniform(-k, k, (hidden, 1))
+        p["by"] = rng.uniform(-k, k, 1)
+        return cls(n_features, hidden, layers, p)
+
+    # ------------------------------------------------------------ flat storage
+
+    def names(self) -> list[str]:
+        return [f"{w}{layer}" for layer in range(self.layers) for w in ("wx", "wh", "b")] + ["wy", "by"]
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([self.params[n].ravel() for n in self.names()])
+
+    @classmethod
+    def from_flat(cls, values, n_features: int, hidden: int = HIDDEN, layers: int = LAYERS) -> LSTMRegressor:
+        values = np.asarray(values, dtype=float)
+        shapes = {}
+        n_in = n_features
+        for layer in range(layers):
+            shapes[f"wx{layer}"] = (n_in, 4 * hidden)
+            shapes[f"wh{layer}"] = (hidden, 4 * hidden)
+            shapes[f"b{layer}"] = (4 * hidden,)
+            n_in = hidden
+        shapes["wy"], shapes["by"] = (hidden, 1), (1,)
+        model = cls(n_features, hidden, layers)
+        pos = 0
+        for name in model.names():
+            size = int(np.prod(shapes[name]))
+            model.params[name] = values[pos:pos + size].reshape(shapes[name])
+            pos += size
+        return model
+
+    # ------------------------------------------------------------ forward and backward
+
+    def _layer_forward(self, x: np.ndarray, layer: int):
+        """Run one layer over (batch, steps, inputs); return outputs and the cache."""
+        p = self.params
+        b, steps, _ = x.shape
+        hsz = self.hidden
+        pre = (x.reshape(b * steps, -1) @ p[f"wx{layer}"]).reshape(b, steps, 4 * hsz) + p[f"b{layer}"]
+        h = np.zeros((b, hsz))
+        c = np.zeros((b, hsz))
+        hs = np.empty((b, steps, hsz))
+        cache = []
+        wh = p[f"wh{layer}"]
+        for t in range(steps):
+            z = pre[:, t] + h @ wh
+            i = _sigmoid(z[:, :hsz])
+            f = _sigmoid(z[:, hsz:2 * hsz])
+            g = np.tanh(z[:, 2 * hsz:3 * hsz])
+            o = _sigmoid(z[:, 3 * hsz:])
+            c_prev, h_prev = c, h
+            c = f * c + i * g
+            tc = np.tanh(c)
+            h = o * tc
+            hs[:, t] = h
+            cache.append((i, f, g, o, c_prev, h_prev, tc))
+        return hs, cache
+
+    def _layer_backward(self, x: np.ndarray, cache, dhs: np.ndarray, layer: int, grads: dict,
+                        need_dx: bool) -> np.ndarray | None:
+        p = self.params
+        b, steps, _ = x.shape
+        hsz = self.hidden
+        wh = p[f"wh{layer}"]
+        dz_all = np.empty((b, steps, 4 * hsz))
+        dh_next = np.zeros((b, hsz))
+        dc_next = np.zeros((b, hsz))
+        dwh = np.zeros_like(wh)
+        for t in range(steps - 1, -1, -1):
+            i, f, g, o, c_prev, h_prev, tc = cache[t]
+            dh = dhs[:, t] + dh_next
+            do = dh * tc
+            dc = dh * o * (1.0 - tc * tc) + dc_next
+            dz = dz_all[:, t]
+            dz[:, :hsz] = dc * g * i * (1.0 - i)
+            dz[:, hsz:2 * hsz] = dc * c_prev * f * (1.0 - f)
+            dz[:, 2 * hsz:3 * hsz] = dc * i * (1.0 - g * g)
+            dz[:, 3 * hsz:] = do * o * (1.0 - o)
+            dc_next = dc * f
+            dwh += h_prev.T @ dz
+            dh_next = dz @ wh.T
+        flat_dz = dz_all.reshape(b * steps, 4 * hsz)
+        grads[f"wx{layer}"] = x.reshape(b * steps, -1).T @ flat_dz
+        grads[f"wh{layer}"] = dwh
+        grads[f"b{layer}"] = flat_dz.sum(axis=0)
+        if need_dx:
+            return (flat_dz @ p[f"wx{layer}"].T).reshape(b, steps, -1)
+        return None
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """Predictions for windows (n, steps, features)."""
+        x = np.asarray(x, dtype=float)
+        out = np.empty(x.shape[0])
+        for start in range(0, x.shape[0], 1024):
+            h = x[start:start + 1024]
+            for layer in range(self.layers):
+                h, _ = self._layer_forward(h, layer)
+            out[start:start + 1024] = (h[:, -1] @ self.params["wy"] + self.params["by"])[:, 0]
+        return out
+
+    def loss_and_grads(self, x: np.ndarray, y: np.ndarray, rng: np.random.Generator,
+                       dropout: float = DROPOUT) -> tuple[float, dict]:
+        """Mean squared error of a batch and its gradients, with dropout between layers."""
+        inputs, caches, masks = [], [], []
+        h = x
+        for layer in range(self.layers):
+            inputs.append(h)
+            h, cache = self._layer_forward(h, layer)
+            caches.append(cache)
+            if layer < self.layers - 1 and dropout > 0:
+                mask = (rng.random(h.shape) >= dropout) / (1.0 - dropout)
+                h = h * mask
+            else:
+                mask = None
+            masks.append(mask)
+        last = h[:, -1]
+        pred = last @ self.params["wy"] + self.params["by"]
+        diff = pred[:, 0] - y
+        loss = float(np.mean(diff * diff))
+        grads: dict[str, np.ndarray] = {}
+        dpred = (2.0 / y.size) * diff[:, None]
+        grads["wy"] = last.T @ dpred
+        grads["by"] = dpred.sum(axis=0)
+        dhs = np.zeros_like(h)
+        dhs[:, -1] = dpred @ self.params["wy"].T
+        for layer in range(self.layers - 1, -1, -1):
+            dx = self._layer_backward(inputs[layer], caches[layer], dhs, layer, grads, need_dx=layer > 0)
+            if layer > 0:
+                dhs = dx if masks[layer - 1] is None else dx * masks[layer - 1]
+        return loss, grads
+
+
+@dataclass
+class FitResult:
+    model: LSTMRegressor
+    train_loss: list[float]
+    valid_loss: list[float | None]
+
+
+def fit(x_train: np.ndarray, y_train: np.ndarray, x_valid: np.ndarray, y_valid: np.ndarray, seed: int,
+        epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, lr: float = LEARNING_RATE,
+        shuffle: bool = True) -> FitResult:
+    """Adam training; per epoch the batch-size-weighted training loss and the validation loss."""
+    rng = np.random.default_rng(seed)
+    model = LSTMRegressor.initialised(x_train.shape[2], rng)
+    m = {k: np.zeros_like(v) for k, v in model.params.items()}
+    v = {k: np.zeros_like(v) for k, v in model.params.items()}
+    b1, b2 = ADAM_BETAS
+    step = 0
+    train_hist: list[float] = []
+    valid_hist: list[float | None] = []
+    n = x_train.shape[0]
+    for _ in range(epochs):
+        order = rng.permutation(n) if shuffle else np.arange(n)
+        total = 0.0
+        for start in range(0, n, batch_size):
+            idx = order[start:start + batch_size]
+            loss, grads = model.loss_and_grads(x_train[idx], y_train[idx], rng)
+            total += loss * idx.size
+            step += 1
+            for k, g in grads.items():
+                m[k] = b1 * m[k] + (1 - b1) * g
+                v[k] = b2 * v[k] + (1 - b2) * g * g
+                m_hat = m[k] / (1 - b1 ** step)
+                v_hat = v[k] / (1 - b2 ** step)
+                model.params[k] = model.params[k] - lr * m_hat / (np.sqrt(v_hat) + ADAM_EPS)
+        train_hist.append(total / max(n, 1))
+        if x_valid.shape[0]:
+            d = model.predict(x_valid) - y_valid
+            valid_hist.append(float(np.mean(d * d)))
+        else:
+            valid_hist.append(None)
+    return FitResult(model, train_hist, valid_hist)
+
+
+def windows(features: np.ndarray, target: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sliding windows of ``length`` rows before each row, with that row's target."""
+    n = features.shape[0]
+    if n <= length:
+        return np.empty((0, length, features.shape[1])), np.empty(0)
+    idx = np.arange(length)[None, :] + np.arange(n - length)[:, None]
+    return features[idx], target[length:]

@@ -1,0 +1,195 @@
+"""Recurrent sequence models per hall: fit, score every window, forecast, loss history.
+
+Each hall gets its own small LSTM (``coolant.models.recurrent``), fitted inside one task
+of a grouped pandas function, so Spark spreads the halls over the executors. The rows of a
+hall travel once through the shuffle and the 24-row windows are built inside the task,
+instead of shipping every row 24 times as window arrays. Fitted weights are stored in a
+table, one row per hall, with window length, feature order and loss history; scoring and
+forecasting cogroup the hall's rows with its weights row.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from coolant.models import recurrent as R
+from coolant.plans.features import SEQUENCE_FEATURES, SEQUENCE_LENGTH, build_training_table
+from coolant.session import job_dir, map_groups, ship_package
+from coolant.sources import sinks
+
+VALID_SHARE = 0.2
+FORECAST_STEPS = 288
+
+MODEL_SCHEMA = ("hall_id long, train_windows long, valid_windows long, epochs int, final_train_loss double, "
+                "final_valid_loss double, window_length int, feature_order array<string>, hidden int, "
+                "params array<double>, train_loss array<double>, valid_loss array<double>")
+FIT_COLUMNS = ["hall_id", "train_windows", "valid_windows", "epochs", "final_train_loss", "final_valid_loss"]
+
+
+def hall_rows(training: DataFrame) -> DataFrame:
+    return training.select("hall_id", "timestamp", *SEQUENCE_FEATURES, "it_power_kw")
+
+
+def _features(pdf: pd.DataFrame) -> np.ndarray:
+    """Feature matrix as float32 values (the window precision), held as float64."""
+    return pdf[SEQUENCE_FEATURES].to_numpy(dtype=np.float64).astype(np.float32).astype(np.float64)
+
+
+def fit_hall(pdf: pd.DataFrame, length: int = SEQUENCE_LENGTH, epochs: int = R.EPOCHS) -> pd.DataFrame:
+    """Fit one hall's model on its complete windows; the last 20 % of windows validate."""
+    R.limit_blas_threads()
+    pdf = pdf.sort_values("timestamp", kind="stable")
+    x, y = R.windows(_features(pdf), pdf["it_power_kw"].to_numpy(dtype=np.float64), length)
+    complete = ~np.isnan(y) & ~np.isnan(x).any(axis=(1, 2)) if len(y) else np.zeros(0, dtype=bool)
+    x, y = x[complete], y[complete]
+    n_train = int(np.floor(len(y) * (1.0 - VALID_SHARE)))
+    if n_train == 0:
+        return pd.DataFrame(columns=MODEL_COLUMNS)
+    hall = int(pdf["hall_id"].iloc[0])
+    result = R.fit(x[:n_train], y[:n_train], x[n_train:], y[n_train:], seed=hall, epochs=epochs)
+    valid = [np.nan if v is None else v for v in result.valid_loss]
+    return pd.DataFrame([{
+        "hall_id": hall, "train_windows": n_train, "valid_windows": len(y) - n_train, "epochs": epochs,
+        "final_train_loss": result.train_loss[-1], "final_valid_loss": valid[-1], "window_length": length,
+        "feature_order": list(SEQUENCE_FEATURES), "hidden": result.model.hidden,
+        "params": result.model.flat().tolist(), "train_loss": result.train_loss, "valid_loss": valid}])
+
+
+MODEL_COLUMNS = [c.strip().split(" ")[0] for c in MODEL_SCHEMA.split(", ")]
+
+
+def fit_models(training: DataFrame) -> DataFrame:
+    """One weights row per hall with at least one training window."""
+    return map_groups(hall_rows(training), "hall_id", lambda _, pdf: fit_hall(pdf), MODEL_SCHEMA)
+
+
+def models_dir(spark: SparkSession, data_dir: str) -> str:
+    tag = hashlib.sha1(json.dumps({"length": SEQUENCE_LENGTH, "hidden": R.HIDDEN, "epochs": R.EPOCHS,
+                                   "features": SEQUENCE_FEATURES}).encode()).hexdigest()[:10]
+    return job_dir(spark, data_dir, f"sequence_models/{tag}")
+
+
+def fitted_sequence_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights table for ``data_dir``, fitted and written on first use."""
+    path = models_dir(spark, data_dir)
+    if not sinks.table_exists(spark, path):
+        ship_package(spark)
+        sinks.write_table(fit_models(build_training_table(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def sequence_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit (or load) one sequence model per hall; window counts and final losses."""
+    return fitted_sequence_models(spark, data_dir).select(*FIT_COLUMNS)
+
+
+def training_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and validation loss of every hall's model per epoch."""
+    m = fitted_sequence_models(spark, data_dir)
+    e = m.select("hall_id", F.posexplode("train_loss").alias("__i", "train_loss"), "valid_loss")
+    return e.select("hall_id", (F.col("__i") + 1).cast("int").alias("epoch"), "train_loss",
+                    F.col("valid_loss")[F.col("__i")].alias("valid_loss"))
+
+
+def _model_of(m: pd.DataFrame) -> R.LSTMRegressor:
+    row = m.iloc[0]
+    return R.LSTMRegressor.from_flat(row["params"], len(row["feature_order"]), int(row["hidden"]))
+
+
+def _filled(x: np.ndarray) -> np.ndarray:
+    """Missing feature values take the previous known value, else the next, else 0."""
+    f = pd.DataFrame(x).ffill().bfill().fillna(0.0)
+    return f.to_numpy(dtype=np.float64)
+
+
+PREDICT_SCHEMA = "hall_id long, timestamp timestamp_ntz, predicted_it_power_kw double"
+
+
+def sequence_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window of every hall with a model, scored by that hall's model."""
+    models = fitted_sequence_models(spark, data_dir).select("hall_id", "params", "feature_order", "hidden",
+                                                            "window_length")
+    rows = hall_rows(build_training_table(spark, data_dir))
+    ship_package(spark)
+
+    def score(hall, both: pd.DataFrame) -> pd.DataFrame:
+        m, pdf = both[both["__side"] == 0], both[both["__side"] == 1]
+        if m.empty or pdf.empty:
+            return pd.DataFrame(columns=["hall_id", "timestamp", "predicted_it_power_kw"])
+        R.limit_blas_threads()
+        length = int(m["window_length"].iloc[0])
+        pdf = pdf.sort_values("timestamp", kind="stable")
+        x, _ = R.windows(_filled(_features(pdf)), np.zeros(len(pdf)), length)
+        if not len(x):
+            return pd.DataFrame(columns=["hall_id", "timestamp", "predicted_it_power_kw"])
+        pred = _model_of(m).predict(x)
+        return pd.DataFrame({"hall_id": hall, "timestamp": pdf["timestamp"].to_numpy()[length:],
+                             "predicted_it_power_kw": pred})
+
+    tagged = models.withColumn("__side", F.lit(0)).unionByName(rows.withColumn("__side", F.lit(1)),
+                                                               allowMissingColumns=True)
+    return map_groups(tagged, "hall_id", score, PREDICT_SCHEMA, ["__side"])
+
+
+FORECAST_SCHEMA = "hall_id long, step int, timestamp timestamp_ntz, predicted_it_power_kw double"
+
+
+def sequence_forecast(spark: SparkSession, data_dir: str, steps: int = FORECAST_STEPS) -> DataFrame:
+    """Recursive forecast per hall over a sliding 24-row window.
+
+    History is the hall's last 24 training rows. Each step's window is the 24 rows before
+    it; a predicted step enters the window as a row whose utilisation keeps the last known
+    value and whose weather is the station's 5-minute weather at that time, else the last
+    known value, else the defaults.
+    """
+    from coolant.plans.forecast import future_steps, hall_stations, station_weather_5min
+    from coolant.plans.weather import WEATHER_DEFAULTS
+
+    models = fitted_sequence_models(spark, data_dir).select("hall_id", "params", "feature_order", "hidden",
+                                                            "window_length")
+    rows = hall_rows(build_training_table(spark, data_dir))
+    w = Window.partitionBy("hall_id").orderBy(F.col("timestamp").desc())
+    hist = rows.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= SEQUENCE_LENGTH).drop("__r")
+    last = hist.groupBy("hall_id").agg(F.max("timestamp").alias("__last"), F.count("*").alias("__n"))
+    fut = future_steps(last.where(F.col("__n") >= SEQUENCE_LENGTH), "hall_id", "__last", F.lit(steps))
+    fut = fut.join(hall_stations(spark, data_dir), "hall_id", "left")
+    wx = station_weather_5min(spark, data_dir)
+    fut = fut.join(wx, (F.col("station_code") == F.col("__st")) & (F.col("timestamp") == F.col("__wts")), "left")
+    both = hist.select("hall_id", F.lit(0).alias("step"), "timestamp", *SEQUENCE_FEATURES).unionByName(
+        fut.select("hall_id", F.col("step").cast("int").alias("step"), "timestamp",
+                   F.lit(None).cast("double").alias("cpu_utilization"), F.col("__rt").alias("outdoor_temp_c"),
+                   F.col("__rh").alias("outdoor_humidity")))
+    ship_package(spark)
+    defaults = [0.0, WEATHER_DEFAULTS["outdoor_temp_c"], WEATHER_DEFAULTS["outdoor_humidity"]]
+
+    def forecast(hall, rows_and_model: pd.DataFrame) -> pd.DataFrame:
+        m = rows_and_model[rows_and_model["__side"] == 0]
+        pdf = rows_and_model[rows_and_model["__side"] == 1]
+        h = pdf[pdf["step"] == 0].sort_values("timestamp")
+        f = pdf[pdf["step"] > 0].sort_values("step")
+        if m.empty or len(h) < SEQUENCE_LENGTH or f.empty:
+            return pd.DataFrame(columns=["hall_id", "step", "timestamp", "predicted_it_power_kw"])
+        R.limit_blas_threads()
+        model = _model_of(m)
+        window = _filled(_features(h))[-SEQUENCE_LENGTH:]
+        hist_x = _features(h)
+        last_known = [next((v for v in hist_x[::-1, j] if not np.isnan(v)), defaults[j]) for j in range(3)]
+        preds = np.empty(len(f))
+        fx = _features(f)
+        for i in range(len(f)):
+            preds[i] = model.predict(window[None, :, :])[0]
+            row = np.array([last_known[j] if np.isnan(fx[i, j]) else fx[i, j] for j in range(3)])
+            last_known = list(row)
+            window = np.vstack([window[1:], row])
+        return pd.DataFrame({"hall_id": hall, "step": f["step"].to_numpy().astype("int32"),
+                             "timestamp": f["timestamp"].to_numpy(), "predicted_it_power_kw": preds})
+
+    tagged = models.withColumn("__side", F.lit(0)).unionByName(both.withColumn("__side", F.lit(1)),
+                                                               allowMissingColumns=True)
+    return map_groups(tagged, "hall_id", forecast, FORECAST_SCHEMA, ["__side"])

@@ -98,3 +98,50 @@ def ship_package(spark: SparkSession) -> None:
                 zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(target)
     sc._coolant_shipped = True
+
+
+
+def map_groups(df, key: str, fn, schema, order_cols=()):
+    """Apply ``fn(key_value, rows)`` to the rows of every key, spread over all task slots.
+
+    For CPU-bound work per key (model fits, recursions) on small inputs: adaptive execution
+    would coalesce a grouped shuffle of small data into very few tasks, and the planner drops
+    an explicit repartition placed before a grouped operator. Here the rows are
+    hash-partitioned by ``key`` into one partition per core, sorted within partitions by
+    ``key`` (then ``order_cols``), and streamed: only one key's rows are held at a time.
+    ``fn`` returns a pandas DataFrame matching ``schema``.
+    """
+    import numpy as np
+    import pandas as pd
+
+    from pyspark.sql import functions as F
+
+    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    # Partitioning on a hash of the key (not the key itself) differs from any partitioning
+    # the input already has, so the planner keeps this shuffle and its partition count.
+    parted = df.repartition(n, F.xxhash64(F.col(key))).sortWithinPartitions(key, *order_cols)
+
+    def run(batches):
+        pending, current = [], None
+        for b in batches:
+            if b.empty:
+                continue
+            keys = b[key].to_numpy()
+            change = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+            starts = np.concatenate([[0], change])
+            ends = np.concatenate([change, [len(b)]])
+            for s, e in zip(starts, ends):
+                k = keys[s]
+                if current is not None and k != current:
+                    out = fn(current, pd.concat(pending, ignore_index=True))
+                    if len(out):
+                        yield out
+                    pending = []
+                current = k
+                pending.append(b.iloc[s:e])
+        if pending:
+            out = fn(current, pd.concat(pending, ignore_index=True))
+            if len(out):
+                yield out
+
+    return parted.mapInPandas(run, schema)
