@@ -296,3 +296,94 @@ def free_cooling(spark: SparkSession, data_dir: str) -> DataFrame:
     e = E.free_cooling_efficiency("outdoor_temp_c", h, supply)
     cols = E.free_cooling_columns("it_kw", e)
     return m.select("reading_id", *[c.alias(k) for k, c in cols.items()])
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an independent
+# statement of what the plant jobs return.
+PLANT_NORMALIZE_SQL = """
+SELECT reading_id, hall_id, ts, outdoor_temp AS outdoor_temp_c,
+       CASE WHEN upper(trim(power_unit)) = 'W' THEN it_power / 1000.0
+            WHEN upper(trim(power_unit)) = 'KW' THEN it_power
+            WHEN abs(it_power) >= 1000 THEN it_power / 1000.0 ELSE it_power END AS it_kw,
+       CASE WHEN upper(trim(power_unit)) = 'W' THEN hvac_power / 1000.0
+            WHEN upper(trim(power_unit)) = 'KW' THEN hvac_power
+            WHEN abs(hvac_power) >= 1000 THEN hvac_power / 1000.0 ELSE hvac_power END AS hvac_kw,
+       cpu_fraction,
+       CASE WHEN east_ok OR west_ok THEN
+            (CASE WHEN east_ok THEN greatest(0.0, east_flow * 1.005 * (east_return_temp - east_supply_temp)) ELSE 0 END)
+          + (CASE WHEN west_ok THEN greatest(0.0, west_flow * 1.005 * (west_return_temp - west_supply_temp)) ELSE 0 END)
+       END AS zone_load_kw,
+       CASE WHEN east_supply_temp IS NULL AND west_supply_temp IS NULL THEN NULL
+            ELSE (coalesce(east_supply_temp, 0) + coalesce(west_supply_temp, 0))
+                 / ((east_supply_temp IS NOT NULL)::INT + (west_supply_temp IS NOT NULL)::INT) END AS mean_supply_c
+FROM (SELECT *,
+             east_flow IS NOT NULL AND east_supply_temp IS NOT NULL AND east_return_temp IS NOT NULL AS east_ok,
+             west_flow IS NOT NULL AND west_supply_temp IS NOT NULL AND west_return_temp IS NOT NULL AS west_ok
+      FROM plant_readings)
+"""
+
+CHILLER_POWER_SQL = f"""
+WITH pn AS ({PLANT_NORMALIZE_SQL})
+SELECT reading_id, hall_id, ts,
+       CASE WHEN outdoor_temp_c IS NOT NULL AND it_kw IS NOT NULL
+            THEN greatest(2.0, 6.0 - 0.1 * (outdoor_temp_c - 15)) END AS cop,
+       CASE WHEN outdoor_temp_c IS NULL OR it_kw IS NULL THEN NULL
+            WHEN outdoor_temp_c < 15 THEN 'free_cooling' WHEN outdoor_temp_c <= 22 THEN 'hybrid'
+            ELSE 'chiller' END AS cooling_mode,
+       CASE WHEN outdoor_temp_c IS NULL OR it_kw IS NULL THEN NULL
+            WHEN outdoor_temp_c < 15 THEN 0.0
+            WHEN outdoor_temp_c <= 22
+            THEN it_kw * ((outdoor_temp_c - 15) / 7.0) / greatest(2.0, 6.0 - 0.1 * (outdoor_temp_c - 15))
+            ELSE it_kw / greatest(2.0, 6.0 - 0.1 * (outdoor_temp_c - 15)) END AS chiller_power_kw
+FROM pn
+"""
+
+ENERGY_BALANCE_SQL = f"""
+WITH cp AS ({CHILLER_POWER_SQL}),
+     pn AS ({PLANT_NORMALIZE_SQL})
+SELECT pn.reading_id, outdoor_temp_c, it_kw AS it_power_kw, it_kw AS cooling_load_kw, cooling_mode, cop,
+       chiller_power_kw, chiller_power_kw AS cooling_power_kw, 0.05 * it_kw AS other_power_kw,
+       it_kw + chiller_power_kw + 0.05 * it_kw AS total_power_kw,
+       (it_kw + chiller_power_kw + 0.05 * it_kw) / it_kw AS pue
+FROM pn JOIN cp USING (reading_id)
+WHERE outdoor_temp_c IS NOT NULL AND it_kw > 0
+"""
+
+PUE_SQL = f"""
+WITH pn AS ({PLANT_NORMALIZE_SQL})
+SELECT reading_id, hall_id, ts, 0.05 * it_kw AS other_kw, it_kw + hvac_kw + 0.05 * it_kw AS total_kw,
+       (it_kw + hvac_kw + 0.05 * it_kw) / it_kw AS pue,
+       (it_kw + hvac_kw + 0.05 * it_kw) / it_kw / 1.09 AS efficiency_vs_benchmark
+FROM pn WHERE it_kw > 0 AND hvac_kw IS NOT NULL
+"""
+
+COOLING_RECOMMENDATION_SQL = f"""
+WITH pn AS ({PLANT_NORMALIZE_SQL}), eb AS ({ENERGY_BALANCE_SQL})
+SELECT pn.reading_id,
+       CASE WHEN pn.outdoor_temp_c < 15 THEN 'free_cooling' WHEN pn.outdoor_temp_c <= 22 THEN 'hybrid'
+            ELSE 'chiller' END AS cooling_mode,
+       CASE WHEN pn.outdoor_temp_c < 15 THEN 22.0 WHEN pn.outdoor_temp_c <= 22 THEN 20.0 ELSE 18.0 END
+           AS supply_air_temp_setpoint_c,
+       CASE WHEN pn.outdoor_temp_c < 15 THEN 1.0 WHEN pn.outdoor_temp_c <= 22 THEN 1 - (pn.outdoor_temp_c - 15) / 7.0
+            ELSE 0.0 END AS free_cooling_ratio,
+       eb.pue AS expected_pue
+FROM pn LEFT JOIN eb USING (reading_id)
+WHERE pn.outdoor_temp_c IS NOT NULL
+"""
+
+PID_REPLAY_SQL = """
+WITH r AS (SELECT reading_id, hall_id, ts, 22.0 - zone_temp AS error FROM plant_readings
+           WHERE zone_temp IS NOT NULL)
+SELECT reading_id, hall_id, ts, error,
+       sum(error) OVER w AS integral,
+       2.0 * error + 0.5 * sum(error) OVER w + (error - coalesce(lag(error) OVER w, 0.0)) AS output
+FROM r WINDOW w AS (PARTITION BY hall_id ORDER BY ts, reading_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+SAMPLE_EVERY_N_SQL = """
+SELECT hall_id, reading_id, ts, position FROM (
+  SELECT hall_id, reading_id, ts, row_number() OVER (PARTITION BY hall_id ORDER BY ts, reading_id) AS position
+  FROM plant_readings)
+WHERE position % 292 = 0
+"""

@@ -31,3 +31,10 @@ def build_spec_catalog(specs: DataFrame) -> DataFrame:
 def server_spec_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spec count and mean idle and max watts per category; mid is the default spec."""
     return build_spec_catalog(read_table(spark, data_dir, "server_specs"))
+
+
+# Reference SQL (DuckDB dialect): the mid-category selection stated independently.
+SELECT_SERVER_SPECS_SQL = """
+SELECT spec_id, processor, num_cores, num_chips, p_idle_w, p_max_w
+FROM server_specs WHERE lower(trim(server_category)) = 'mid'
+"""

@@ -199,3 +199,54 @@ def trace_ingest(spark: SparkSession, data_dir: str, table_dir: str | None = Non
     """Ingest the workload trace: drop re-sends, quarantine bad rows, upsert the rest."""
     out = table_dir or job_dir(spark, data_dir, "trace_table")
     return ingest_trace(spark, read_table(spark, data_dir, "workload_trace", TABLE_COLUMNS["workload_trace"]), out)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an independent
+# statement of what the trace jobs return.
+TRACE_ONCE_SQL = """
+SELECT trace_id, arg_min_null(hall_id, ingested_at) AS hall_id, arg_min_null(site_id, ingested_at) AS site_id,
+       arg_min_null(ts, ingested_at) AS ts, arg_min_null(avg_cpu, ingested_at) AS avg_cpu
+FROM workload_trace GROUP BY trace_id
+"""
+
+SERVER_POWER_SQL = f"""
+WITH t AS ({TRACE_ONCE_SQL}),
+     h AS (SELECT h.hall_id, h.n_cpu_servers, h.n_gpu_servers,
+                  CASE WHEN c.p_idle_w IS NOT NULL AND c.p_max_w IS NOT NULL THEN c.p_idle_w ELSE 200 END AS ci,
+                  CASE WHEN c.p_idle_w IS NOT NULL AND c.p_max_w IS NOT NULL THEN c.p_max_w ELSE 500 END AS cm,
+                  CASE WHEN g.p_idle_w IS NOT NULL AND g.p_max_w IS NOT NULL THEN g.p_idle_w ELSE 300 END AS gi,
+                  CASE WHEN g.p_idle_w IS NOT NULL AND g.p_max_w IS NOT NULL THEN g.p_max_w ELSE 1500 END AS gm
+           FROM halls h LEFT JOIN server_specs c ON c.spec_id = h.cpu_spec_id
+                        LEFT JOIN server_specs g ON g.spec_id = h.gpu_spec_id),
+     u AS (SELECT *, CASE WHEN avg_cpu BETWEEN 0 AND 1 THEN avg_cpu END AS u FROM t)
+SELECT trace_id, u.hall_id, ts, u, ci + (cm - ci) * u AS cpu_server_w, gi + (gm - gi) * u AS gpu_server_w
+FROM u LEFT JOIN h USING (hall_id)
+"""
+
+FLEET_IT_POWER_SQL = f"""
+WITH t AS ({TRACE_ONCE_SQL}),
+     h AS (SELECT h.hall_id, h.n_cpu_servers, coalesce(h.n_gpu_servers, 0) AS n_gpu,
+                  CASE WHEN c.p_idle_w IS NOT NULL AND c.p_max_w IS NOT NULL THEN c.p_idle_w ELSE 200 END AS ci,
+                  CASE WHEN c.p_idle_w IS NOT NULL AND c.p_max_w IS NOT NULL THEN c.p_max_w ELSE 500 END AS cm,
+                  CASE WHEN g.p_idle_w IS NOT NULL AND g.p_max_w IS NOT NULL THEN g.p_idle_w ELSE 300 END AS gi,
+                  CASE WHEN g.p_idle_w IS NOT NULL AND g.p_max_w IS NOT NULL THEN g.p_max_w ELSE 1500 END AS gm
+           FROM halls h LEFT JOIN server_specs c ON c.spec_id = h.cpu_spec_id
+                        LEFT JOIN server_specs g ON g.spec_id = h.gpu_spec_id),
+     u AS (SELECT *, CASE WHEN avg_cpu BETWEEN 0 AND 1 THEN avg_cpu END AS u FROM t)
+SELECT trace_id, u.hall_id, site_id, ts, u,
+       ((ci + (cm - ci) * u) * n_cpu_servers + (gi + (gm - gi) * u) * n_gpu) / 1000.0 AS it_power_kw
+FROM u LEFT JOIN h USING (hall_id)
+"""
+
+FLOOR_TIMESTAMP_SQL = f"""
+WITH t AS ({TRACE_ONCE_SQL})
+SELECT trace_id, hall_id, ts,
+       to_timestamp(floor(epoch(date_trunc('second', ts)) / 300) * 300)::TIMESTAMP AS slot
+FROM t
+"""
+
+HOURLY_WORKLOAD_PROFILE_SQL = f"""
+WITH t AS ({TRACE_ONCE_SQL})
+SELECT hall_id, hour(ts) AS hour_of_day, avg(avg_cpu) AS mean_cpu, count(*) AS readings
+FROM t WHERE avg_cpu BETWEEN 0 AND 1 GROUP BY hall_id, hour(ts)
+"""
