@@ -139,20 +139,18 @@ RULES = ["cpu_out_of_range", "negative_flow", "negative_hvac_power", "negative_i
 
 
 def build_violations(plant: DataFrame) -> DataFrame:
-    n = build_normalized(plant)
-    raw = plant.select("reading_id", "east_flow", "west_flow", "east_supply_temp", "east_return_temp",
-                       "west_supply_temp", "west_return_temp")
-    j = n.join(raw, "reading_id")
+    """Every reading with the sorted names of the physical rules it breaks (one projection)."""
+    it_kw, hvac_kw = to_kw("it_power", "power_unit"), to_kw("hvac_power", "power_unit")
     checks = {
         "cpu_out_of_range": (F.col("cpu_fraction") < 0) | (F.col("cpu_fraction") > 1),
-        "negative_it_power": F.col("it_kw") < 0,
-        "negative_hvac_power": F.col("hvac_kw") < 0,
+        "negative_it_power": it_kw < 0,
+        "negative_hvac_power": hvac_kw < 0,
         "negative_flow": (F.col("east_flow") < 0) | (F.col("west_flow") < 0),
         "return_below_supply": ((F.col("east_return_temp") < F.col("east_supply_temp"))
                                 | (F.col("west_return_temp") < F.col("west_supply_temp"))),
     }
     fired = F.array_compact(F.array(*[F.when(F.coalesce(checks[r], F.lit(False)), F.lit(r)) for r in RULES]))
-    return j.select("reading_id", "hall_id", "ts", F.array_sort(fired).alias("violations"))
+    return plant.select("reading_id", "hall_id", "ts", F.array_sort(fired).alias("violations"))
 
 
 def validate_readings(plant: DataFrame, policy: str = "flag") -> DataFrame:

@@ -64,3 +64,26 @@ def test_free_cooling_efficiency_stays_in_unit_interval(spark):
     rows = [(t / 2.0, h, s) for t in range(-20, 90, 7) for h in (0.0, 50.0, 100.0) for s in (16.0, 18.0, 27.0)]
     out = evaluate(spark, rows, "t double, h double, s double", {"e": E.free_cooling_efficiency("t", "h", "s")})
     assert all(0.0 <= r["e"] <= 1.0 for r in out)
+
+
+def test_validation_rules_flag_each_violation(spark):
+    from coolant.plans.plant import build_violations, validate_readings
+    from coolant.sources.tables import TABLE_COLUMNS
+
+    cols = TABLE_COLUMNS["plant_readings"]
+    base = dict(zip(cols, [1, 7, None, 20.0, 500.0, 100.0, "kW", 24.0, 0.5, 10.0, 18.0, 26.0, None, None, None]))
+    import datetime as dt
+
+    base["ts"] = dt.datetime(2024, 1, 1)
+    variants = [dict(base), dict(base, reading_id=2, cpu_fraction=1.5), dict(base, reading_id=3, it_power=-1.0),
+                dict(base, reading_id=4, east_return_temp=17.0, hvac_power=-5.0), dict(base, reading_id=5, east_flow=-1.0)]
+    schema = ("reading_id long, hall_id long, ts timestamp_ntz, outdoor_temp double, it_power double, hvac_power double, "
+              "power_unit string, zone_temp double, cpu_fraction double, east_flow double, east_supply_temp double, "
+              "east_return_temp double, west_flow double, west_supply_temp double, west_return_temp double")
+    df = spark.createDataFrame([tuple(v[c] for c in cols) for v in variants], schema)
+    got = {r.reading_id: r.violations for r in build_violations(df).collect()}
+    assert got == {1: [], 2: ["cpu_out_of_range"], 3: ["negative_it_power"],
+                   4: ["negative_hvac_power", "return_below_supply"], 5: ["negative_flow"]}
+    assert [r.reading_id for r in validate_readings(df, "drop").collect()] == [1]
+    with pytest.raises(ValueError):
+        validate_readings(df, "error")
