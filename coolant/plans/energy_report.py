@@ -168,9 +168,16 @@ def benchmarks_frame(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(PUE_BENCHMARKS, "benchmark string, benchmark_pue double")
 
 
+def with_each_benchmark(df: DataFrame) -> DataFrame:
+    """One row per input row and benchmark: a fixed six-fold expansion inside each task."""
+    rows = F.array(*[F.struct(F.lit(n).alias("benchmark"), F.lit(v).alias("benchmark_pue"))
+                     for n, v in PUE_BENCHMARKS])
+    return df.withColumn("__b", F.explode(rows)).select("*", "__b.benchmark", "__b.benchmark_pue").drop("__b")
+
+
 def build_benchmark_gap(spark: SparkSession, kpis: DataFrame) -> DataFrame:
     k = kpis.where(F.col("mean_pue").isNotNull()).select("site_id", "date", "mean_pue")
-    j = k.crossJoin(F.broadcast(benchmarks_frame(spark)))
+    j = with_each_benchmark(k)
     b, p = F.col("benchmark_pue"), F.col("mean_pue")
     return j.select("site_id", "date", "benchmark", "benchmark_pue", "mean_pue", (p / b).alias("ratio"),
                     ((p - b) / b * 100.0).alias("gap_pct"), pue_band("mean_pue").alias("band"))
@@ -204,12 +211,22 @@ def scenarios_frame(spark: SparkSession) -> DataFrame:
                                             "chiller_ratio double")
 
 
+def with_each_scenario(df: DataFrame) -> DataFrame:
+    """One row per input row and what-if scenario: a fixed four-fold expansion inside each task."""
+    rows = F.array(*[F.struct(F.lit(n).alias("scenario"), F.lit(m).cast("double").alias("util_multiplier"),
+                              F.lit(t).cast("double").alias("outdoor_override"),
+                              F.lit(r).cast("double").alias("chiller_ratio"))
+                     for n, m, t, r in SCENARIOS])
+    return df.withColumn("__s", F.explode(rows)).select(
+        "*", "__s.scenario", "__s.util_multiplier", "__s.outdoor_override", "__s.chiller_ratio").drop("__s")
+
+
 def build_what_if(spark: SparkSession, hourly: DataFrame, context: DataFrame) -> DataFrame:
     ctx = context.select("hall_id", "n_cpu_servers", "n_gpu_servers", "cpu_idle_w", "cpu_max_w", "gpu_idle_w",
                          "gpu_max_w", "supply_c", "flow_kg_s")
     h = hourly.where(F.col("cpu_utilization").isNotNull()).select(
         "hall_id", "site_id", "hour", "cpu_utilization", F.col("outdoor_temp_c").alias("__t0")).join(ctx, "hall_id", "left")
-    j = h.crossJoin(F.broadcast(scenarios_frame(spark)))
+    j = with_each_scenario(h)
     u = F.least(F.lit(1.0), F.col("cpu_utilization") * F.col("util_multiplier"))
     j = j.withColumn("u", u)
     it = E.fleet_it_kw(E.server_watts("u", "cpu_idle_w", "cpu_max_w"), "n_cpu_servers",
