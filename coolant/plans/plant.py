@@ -385,3 +385,35 @@ SELECT hall_id, reading_id, ts, position FROM (
   FROM plant_readings)
 WHERE position % 292 = 0
 """
+
+INLET_ADJUSTED_IT_POWER_SQL = """
+SELECT reading_id, t_inlet_c, u, greatest(0.0, 98.268 * (-1 + u + 0.0667 * t_inlet_c)) AS it_power_kw
+FROM (SELECT reading_id, coalesce(cpu_fraction, 0.5) AS u,
+             CASE WHEN east_supply_temp IS NULL AND west_supply_temp IS NULL THEN 20.0
+                  ELSE (coalesce(east_supply_temp, 0) + coalesce(west_supply_temp, 0))
+                       / ((east_supply_temp IS NOT NULL)::INT + (west_supply_temp IS NOT NULL)::INT) END AS t_inlet_c
+      FROM plant_readings)
+"""
+
+VALIDATION_ERRORS_SQL = f"""
+WITH pn AS ({PLANT_NORMALIZE_SQL}),
+     m AS (SELECT pn.*, ia.it_power AS model_it FROM pn JOIN (
+             SELECT reading_id, it_power_kw AS it_power FROM ({INLET_ADJUSTED_IT_POWER_SQL})) ia USING (reading_id)),
+     r AS (SELECT *, CASE WHEN outdoor_temp_c < 15 THEN 0.0
+                          WHEN outdoor_temp_c <= 22
+                          THEN model_it * ((outdoor_temp_c - 15) / 7.0) / greatest(2.0, 6.0 - 0.1 * (outdoor_temp_c - 15))
+                          ELSE model_it / greatest(2.0, 6.0 - 0.1 * (outdoor_temp_c - 15)) END AS model_chiller
+           FROM m WHERE zone_load_kw > 0 AND model_it > 0 AND outdoor_temp_c IS NOT NULL),
+     e AS (SELECT reading_id, hall_id, zone_load_kw AS observed_load_kw, model_it AS model_load_kw,
+                  (zone_load_kw + hvac_kw) / zone_load_kw AS observed_pue,
+                  (model_it + model_chiller + 0.05 * model_it) / model_it AS model_pue,
+                  abs(model_it - zone_load_kw) / zone_load_kw * 100 AS load_err_pct,
+                  CASE WHEN hvac_kw > 0 THEN abs(model_chiller - hvac_kw) / hvac_kw * 100 END AS chiller_err_pct
+           FROM r)
+SELECT reading_id, hall_id, observed_load_kw, model_load_kw, observed_pue, model_pue, load_err_pct, chiller_err_pct,
+       CASE WHEN observed_pue > 0 THEN abs(model_pue - observed_pue) / observed_pue * 100 END AS pue_err_pct,
+       coalesce(load_err_pct < 10, true) AND coalesce(chiller_err_pct < 10, true)
+         AND coalesce(CASE WHEN observed_pue > 0 THEN abs(model_pue - observed_pue) / observed_pue * 100 END < 10, true)
+         AS passed
+FROM e
+"""

@@ -250,3 +250,15 @@ WITH t AS ({TRACE_ONCE_SQL})
 SELECT hall_id, hour(ts) AS hour_of_day, avg(avg_cpu) AS mean_cpu, count(*) AS readings
 FROM t WHERE avg_cpu BETWEEN 0 AND 1 GROUP BY hall_id, hour(ts)
 """
+
+DEDUPE_TIMESTAMPS_SQL = """
+WITH t AS (SELECT trace_id, arg_min_null(hall_id, ingested_at) AS hall_id, arg_min_null(ts, ingested_at) AS ts,
+                  arg_min_null(avg_cpu, ingested_at) AS avg_cpu, arg_min_null(avg_mem, ingested_at) AS avg_mem,
+                  arg_min_null(avg_assigned_mem, ingested_at) AS avg_assigned_mem,
+                  arg_min_null(it_power_kw, ingested_at) AS it_power_kw
+           FROM workload_trace GROUP BY trace_id),
+     s AS (SELECT *, to_timestamp(floor(epoch(date_trunc('second', ts)) / 300) * 300)::TIMESTAMP AS slot FROM t)
+SELECT hall_id, slot, trace_id, avg_cpu, avg_mem, avg_assigned_mem, it_power_kw FROM (
+  SELECT *, row_number() OVER (PARTITION BY hall_id, slot ORDER BY ts, trace_id) AS r FROM s)
+WHERE r = 1
+"""
