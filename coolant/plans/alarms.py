@@ -89,3 +89,21 @@ def build_rack_status(racks: DataFrame) -> DataFrame:
 def rack_temperature_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hall and hour, racks banded normal, warning or critical by inlet temperature."""
     return build_rack_status(read_table(spark, data_dir, "rack_readings"))
+
+
+# Reference SQL (DuckDB dialect): the ten newest alarms per hall, stated independently.
+LATEST_ALARMS_SQL = """
+WITH s AS (SELECT DISTINCT log_id, hall_id, ts, replace(lower(trim(scenario)), ' ', '_') AS scen, max_return_temp_c
+           FROM status_log),
+     e AS (SELECT *, coalesce(last_value(scen IGNORE NULLS) OVER (PARTITION BY hall_id ORDER BY ts, log_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 'normal') AS eff FROM s),
+     p AS (SELECT *, coalesce(lag(eff) OVER (PARTITION BY hall_id ORDER BY ts, log_id), 'normal') AS prev FROM e),
+     a AS (SELECT hall_id, log_id, ts, CASE WHEN eff = 'normal' THEN 'INFO' ELSE 'WARN' END AS level FROM p
+           WHERE eff <> prev
+           UNION ALL
+           SELECT hall_id, log_id, ts, 'ERROR' FROM p WHERE max_return_temp_c > 27)
+SELECT hall_id, rank, log_id, ts, level FROM (
+  SELECT *, row_number() OVER (PARTITION BY hall_id ORDER BY ts DESC, log_id DESC,
+                                CASE WHEN level = 'ERROR' THEN 0 ELSE 1 END)::INT AS rank FROM a)
+WHERE rank <= 10
+"""

@@ -417,3 +417,24 @@ SELECT reading_id, hall_id, observed_load_kw, model_load_kw, observed_pue, model
          AS passed
 FROM e
 """
+
+VALIDATION_SUMMARY_SQL = f"""
+WITH v AS ({VALIDATION_ERRORS_SQL}),
+     a AS (SELECT hall_id, count(*) AS rows, avg(load_err_pct) AS mean_load_err, avg(chiller_err_pct) AS mean_chiller_err,
+                  avg(pue_err_pct) AS mean_pue_err, avg(observed_load_kw) AS mean_observed_load,
+                  avg(model_load_kw) AS mean_model_load, count(*) FILTER (WHERE passed) AS passed_rows,
+                  count(*) FILTER (WHERE chiller_err_pct IS NULL) AS chiller_na_rows
+           FROM v GROUP BY hall_id)
+SELECT h.hall_id, coalesce(rows, 0) AS rows, mean_load_err, mean_chiller_err, mean_pue_err, mean_observed_load,
+       mean_model_load, coalesce(passed_rows, 0) AS passed_rows, coalesce(chiller_na_rows, 0) AS chiller_na_rows,
+       coalesce(mean_load_err < 10 AND mean_chiller_err < 10 AND mean_pue_err < 10, false) AS overall_pass
+FROM (SELECT DISTINCT hall_id FROM plant_readings) h LEFT JOIN a USING (hall_id)
+"""
+
+COOLING_LOAD_FROM_AIRFLOW_SQL = """
+SELECT p.reading_id, p.hall_id, p.ts,
+       east_flow * 1.005 * (east_return_temp - east_supply_temp) AS east_load_kw,
+       west_flow * 1.005 * (west_return_temp - west_supply_temp) AS west_load_kw,
+       50.0 * (h.n_cpu_servers + coalesce(h.n_gpu_servers, 0)) / 500 AS design_flow_kg_s
+FROM plant_readings p LEFT JOIN halls h USING (hall_id)
+"""

@@ -38,3 +38,9 @@ SELECT_SERVER_SPECS_SQL = """
 SELECT spec_id, processor, num_cores, num_chips, p_idle_w, p_max_w
 FROM server_specs WHERE lower(trim(server_category)) = 'mid'
 """
+
+SERVER_SPEC_CATALOG_SQL = """
+SELECT lower(trim(server_category)) AS server_category, count(*) AS spec_count, avg(p_idle_w) AS mean_idle_w,
+       avg(p_max_w) AS mean_max_w, coalesce(lower(trim(server_category)) = 'mid', false) AS is_default
+FROM server_specs GROUP BY lower(trim(server_category))
+"""

@@ -262,3 +262,12 @@ SELECT hall_id, slot, trace_id, avg_cpu, avg_mem, avg_assigned_mem, it_power_kw
   SELECT *, row_number() OVER (PARTITION BY hall_id, slot ORDER BY ts, trace_id) AS r FROM s)
 WHERE r = 1
 """
+
+HALL_GRID_5MIN_SQL = f"""
+WITH d AS ({DEDUPE_TIMESTAMPS_SQL}),
+     g AS (SELECT hall_id, unnest(generate_series(min(slot), max(slot), INTERVAL 5 MINUTE)) AS timestamp
+           FROM d GROUP BY hall_id)
+SELECT g.hall_id, g.timestamp, CASE WHEN d.avg_cpu BETWEEN 0 AND 1 THEN d.avg_cpu END AS avg_cpu,
+       d.avg_mem, d.avg_assigned_mem, d.it_power_kw
+FROM g LEFT JOIN d ON d.hall_id = g.hall_id AND d.slot = g.timestamp
+"""
