@@ -108,6 +108,28 @@ def _filled(x: np.ndarray) -> np.ndarray:
     return f.to_numpy(dtype=np.float64)
 
 
+def recurse_windows(model: R.LSTMRegressor, hist_x: np.ndarray, future_x: np.ndarray,
+                    length: int = SEQUENCE_LENGTH) -> np.ndarray:
+    """Predict each future step from the ``length`` rows before it, appending as it goes.
+
+    ``hist_x`` holds at least ``length`` history rows; ``future_x`` the steps' known
+    features (NaN where unknown, e.g. utilisation). A predicted step enters the window as a
+    row whose unknown features keep the last known value, else the defaults.
+    """
+    from coolant.plans.weather import WEATHER_DEFAULTS
+
+    defaults = [0.0, WEATHER_DEFAULTS["outdoor_temp_c"], WEATHER_DEFAULTS["outdoor_humidity"]]
+    window = _filled(hist_x)[-length:]
+    last_known = [next((v for v in hist_x[::-1, j] if not np.isnan(v)), defaults[j]) for j in range(hist_x.shape[1])]
+    preds = np.empty(len(future_x))
+    for i in range(len(future_x)):
+        preds[i] = model.predict(window[None, :, :])[0]
+        row = np.array([last_known[j] if np.isnan(future_x[i, j]) else future_x[i, j] for j in range(len(last_known))])
+        last_known = list(row)
+        window = np.vstack([window[1:], row])
+    return preds
+
+
 PREDICT_SCHEMA = "hall_id long, timestamp timestamp_ntz, predicted_it_power_kw double"
 
 
@@ -149,8 +171,6 @@ def sequence_forecast(spark: SparkSession, data_dir: str, steps: int = FORECAST_
     known value, else the defaults.
     """
     from coolant.plans.forecast import future_steps, hall_stations, station_weather_5min
-    from coolant.plans.weather import WEATHER_DEFAULTS
-
     models = fitted_sequence_models(spark, data_dir).select("hall_id", "params", "feature_order", "hidden",
                                                             "window_length")
     rows = hall_rows(build_training_table(spark, data_dir))
@@ -166,7 +186,6 @@ def sequence_forecast(spark: SparkSession, data_dir: str, steps: int = FORECAST_
                    F.lit(None).cast("double").alias("cpu_utilization"), F.col("__rt").alias("outdoor_temp_c"),
                    F.col("__rh").alias("outdoor_humidity")))
     ship_package(spark)
-    defaults = [0.0, WEATHER_DEFAULTS["outdoor_temp_c"], WEATHER_DEFAULTS["outdoor_humidity"]]
 
     def forecast(hall, rows_and_model: pd.DataFrame) -> pd.DataFrame:
         m = rows_and_model[rows_and_model["__side"] == 0]
@@ -176,17 +195,7 @@ def sequence_forecast(spark: SparkSession, data_dir: str, steps: int = FORECAST_
         if m.empty or len(h) < SEQUENCE_LENGTH or f.empty:
             return pd.DataFrame(columns=["hall_id", "step", "timestamp", "predicted_it_power_kw"])
         R.limit_blas_threads()
-        model = _model_of(m)
-        window = _filled(_features(h))[-SEQUENCE_LENGTH:]
-        hist_x = _features(h)
-        last_known = [next((v for v in hist_x[::-1, j] if not np.isnan(v)), defaults[j]) for j in range(3)]
-        preds = np.empty(len(f))
-        fx = _features(f)
-        for i in range(len(f)):
-            preds[i] = model.predict(window[None, :, :])[0]
-            row = np.array([last_known[j] if np.isnan(fx[i, j]) else fx[i, j] for j in range(3)])
-            last_known = list(row)
-            window = np.vstack([window[1:], row])
+        preds = recurse_windows(_model_of(m), _features(h), _features(f))
         return pd.DataFrame({"hall_id": hall, "step": f["step"].to_numpy().astype("int32"),
                              "timestamp": f["timestamp"].to_numpy(), "predicted_it_power_kw": preds})
 
