@@ -105,3 +105,20 @@ def test_asof_worked_example(spark):
     left = spark.createDataFrame([(i, "S", BASE + t) for i, t in enumerate(times)], "id long, key string, ts timestamp_ntz")
     got = asof_join(left, right, "key", "rk", "ts", "rts", ["v"]).orderBy("id").toPandas()["v"].tolist()
     assert got == [1.0, 1.0, 2.0, 2.0]
+
+
+def test_recent_history_matches_brute_force(spark):
+    from coolant.plans.requests import build_recent_history
+
+    grid = [(h, BASE + dt.timedelta(minutes=5 * i), float(i)) for h, n in ((1, 700), (2, 50)) for i in range(n)]
+    training = spark.createDataFrame(grid, "hall_id long, timestamp timestamp_ntz, it_power_kw double")
+    starts = [(10, 1, BASE + dt.timedelta(minutes=5 * 500 + 2)), (11, 1, BASE + dt.timedelta(days=30)),
+              (12, 2, BASE + dt.timedelta(minutes=5 * 10)), (13, 2, BASE - dt.timedelta(hours=1)),
+              (14, 3, BASE)]
+    req = spark.createDataFrame(starts, "request_id long, hall_id long, start_at timestamp_ntz")
+    out = build_recent_history(req, training, rows=400).toPandas()
+    for rid, hall, start in starts:
+        rows = sorted(t for h, t, _ in grid if h == hall and t <= start)[-400:]
+        got = out[out.request_id == rid].sort_values("position")
+        assert got["timestamp"].dt.to_pydatetime().tolist() == rows, rid
+        assert got["position"].tolist() == list(range(1, len(rows) + 1))
