@@ -97,7 +97,7 @@ def training_table_build(spark: SparkSession, data_dir: str, output_dir: str | N
     """Training table written partitioned by hall and date, and read back."""
     out = output_dir or job_dir(spark, data_dir, "training_table")
     table = build_training_table(spark, data_dir).withColumn("date", F.to_date("timestamp"))
-    sinks.replace_partitions(table, out, ["hall_id", "date"])
+    sinks.replace_partitions(table, out, ["hall_id", "date"], cluster=True)
     back = sinks.read_back(spark, out)
     return back.select(*TRAINING_COLUMNS)
 

@@ -38,8 +38,16 @@ def has_data(spark: SparkSession, path: str) -> bool:
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
-                       fmt: str = "parquet") -> None:
-    """Write ``df``, replacing only the partitions it holds."""
+                       fmt: str = "parquet", cluster: bool = False) -> None:
+    """Write ``df``, replacing only the partitions it holds.
+
+    With ``cluster`` the rows are first hash-partitioned by the partition columns over all
+    task slots, so each output folder gets one file and folders are written in parallel. Use
+    it only for fine-grained partition keys (such as hall and date), where one folder's rows
+    fit one task.
+    """
+    if cluster:
+        df = df.repartition(max(1, df.sparkSession.sparkContext.defaultParallelism), *partition_cols)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))
 
