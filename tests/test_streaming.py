@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pandas as pd
 
 from coolant.plans.alarms import build_alarm_events
@@ -64,3 +65,54 @@ def test_alarm_stream_equals_batch(spark, tmp_path):
     pd.testing.assert_frame_equal(got[cols], want[cols], check_dtype=False)
     assert set(want["level"]) == {"WARN", "INFO", "ERROR"}
     assert os.path.isdir(ckpt)
+
+
+TRACE_SCHEMA = ("trace_id long, hall_id long, site_id long, ts timestamp_ntz, avg_cpu double, avg_mem double, "
+                "avg_assigned_mem double, it_power_kw double, ingested_at timestamp_ntz")
+
+
+def test_hourly_it_power_stream_drops_late_readings_and_resends(spark, tmp_path):
+    from coolant.plans.trace import build_hall_specs
+
+    halls = spark.createDataFrame([(1, 1, "A", 10, None, None, None, 2, None), (2, 1, "B", 4, 2, None, None, 2, None)],
+                                  "hall_id long, site_id long, hall_code string, n_cpu_servers int, n_gpu_servers int, "
+                                  "cpu_spec_id long, gpu_spec_id long, rack_count int, supply_temp_c double")
+    specs = spark.createDataFrame([], "spec_id long, vendor string, system string, processor string, "
+                                      "server_category string, server_type string, num_cores int, num_chips int, "
+                                      "p_idle_w double, p_max_w double")
+    hall_specs = build_hall_specs(halls, specs)
+    rows, tid = [], 0
+    for hour in range(8):
+        for hall in (1, 2):
+            for k in range(3):
+                tid += 1
+                ts = BASE + dt.timedelta(hours=hour, minutes=5 + 20 * k)
+                rows.append((tid, hall, 1, ts, 0.1 * (k + 1) + 0.01 * hour, 0.5, 0.5, None, ts + dt.timedelta(minutes=1)))
+    late = (999, 1, 1, BASE + dt.timedelta(hours=1, minutes=10), 0.9, 0.5, 0.5, None, BASE + dt.timedelta(hours=5))
+    resend = rows[5][:-1] + (rows[5][-1] + dt.timedelta(minutes=30),)
+    invalid = (998, 2, 1, BASE + dt.timedelta(hours=2, minutes=1), -1.0, 0.5, 0.5, None, BASE + dt.timedelta(hours=2, minutes=2))
+    arrivals = sorted(rows + [late, resend, invalid], key=lambda r: r[-1])
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = spark.createDataFrame([], TRACE_SCHEMA).schema
+    for part in (arrivals[: len(arrivals) // 2], arrivals[len(arrivals) // 2:]):
+        land(spark, part, TRACE_SCHEMA, landing)
+        hourly, late_rows = jobs.hourly_it_power_stream(jobs.read_landing(spark, landing, schema), hall_specs)
+        jobs.run_available(hourly, out, ckpt)
+        jobs.run_available(late_rows, str(tmp_path / "late"), str(tmp_path / "ckpt_late"))
+    got = spark.read.parquet(out).toPandas().set_index(["hall_id", "hour"]).sort_index()
+    assert spark.read.parquet(str(tmp_path / "late")).count() == 1
+    # Brute force: each counted reading once, valid utilisation only, per hall and hour.
+    counted = pd.DataFrame(rows, columns=TRACE_SCHEMA.replace(",", "").split()[::2])
+    counted["hour"] = counted["ts"].dt.floor("h")
+    n_cpu = {1: 10, 2: 4}
+    n_gpu = {1: 0, 2: 2}
+    counted["it"] = [(n_cpu[h] * (200 + 300 * u) + n_gpu[h] * (300 + 1200 * u)) / 1000.0
+                     for h, u in zip(counted["hall_id"], counted["avg_cpu"])]
+    want = counted.groupby(["hall_id", "hour"]).agg(readings=("avg_cpu", "size"), mean_u=("avg_cpu", "mean"),
+                                                     mean_it_power_kw=("it", "mean"))
+    # Hours become final once the watermark passes them; the last three hours stay open.
+    want = want[want.index.get_level_values("hour") <= BASE + dt.timedelta(hours=4)]
+    got = got[got.index.get_level_values("hour") <= BASE + dt.timedelta(hours=4)]
+    assert len(got) == len(want)
+    assert (got["readings"].to_numpy() == want["readings"].to_numpy()).all()
+    assert np.allclose(got["mean_u"], want["mean_u"]) and np.allclose(got["mean_it_power_kw"], want["mean_it_power_kw"])
