@@ -107,3 +107,14 @@ SELECT hall_id, rank, log_id, ts, level FROM (
                                 CASE WHEN level = 'ERROR' THEN 0 ELSE 1 END)::INT AS rank FROM a)
 WHERE rank <= 10
 """
+
+# Reference SQL (DuckDB dialect): racks banded per hall and hour from each rack's latest reading.
+RACK_TEMPERATURE_STATUS_SQL = """
+WITH r AS (SELECT hall_id, upper(trim(rack_label)) AS rack, date_trunc('hour', ts) AS hour, ts, reading_id, inlet_temp_c
+           FROM rack_readings WHERE inlet_temp_c IS NOT NULL),
+     l AS (SELECT hall_id, rack, hour, arg_max(inlet_temp_c, (ts, reading_id)) AS t FROM r GROUP BY ALL)
+SELECT hall_id, hour, count(*) AS racks, count(*) FILTER (WHERE t > 27) AS critical_racks,
+       count(*) FILTER (WHERE t > 25 AND t <= 27) AS warning_racks, count(*) FILTER (WHERE t <= 25) AS normal_racks,
+       max(t) AS max_inlet_c
+FROM l GROUP BY hall_id, hour
+"""
