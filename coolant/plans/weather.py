@@ -213,3 +213,43 @@ def asof_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return build_asof_weather(read_trace_once(spark, data_dir), read_table(spark, data_dir, "halls"),
                               read_table(spark, data_dir, "sites"), build_weather_hourly(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect): parsed items of the usable landings, stated independently.
+RAW_WEATHER_ITEMS_SQL = """
+WITH ok AS (
+  SELECT * FROM weather_landing
+  WHERE http_status = 200 AND json_valid(payload)
+    AND json_type(payload, '$.response.body.items.item') = 'ARRAY'),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_code, period
+                                              ORDER BY fetched_at DESC, landing_id DESC) AS r FROM ok)
+  WHERE r = 1),
+items AS (
+  SELECT station_code, period, unnest(json_extract(payload, '$.response.body.items.item[*]')) AS it,
+         unnest(range(json_array_length(payload, '$.response.body.items.item')::BIGINT)) AS ord
+  FROM latest),
+typed AS (
+  SELECT station_code, period, ord, TRY_CAST(trim(it ->> 'tm') AS TIMESTAMP) AS timestamp,
+         TRY_CAST(trim(it ->> 'ta') AS DOUBLE) AS ta, TRY_CAST(trim(it ->> 'hm') AS DOUBLE) AS hm,
+         TRY_CAST(trim(it ->> 'ws') AS DOUBLE) AS ws
+  FROM items)
+SELECT station_code, timestamp,
+       CASE WHEN isnan(ta) OR isinf(ta) THEN NULL ELSE ta END AS outdoor_temp_c,
+       CASE WHEN isnan(hm) OR isinf(hm) THEN NULL ELSE hm END AS outdoor_humidity,
+       CASE WHEN isnan(ws) OR isinf(ws) THEN NULL ELSE ws END AS outdoor_wind_speed
+FROM (SELECT *, row_number() OVER (PARTITION BY station_code, timestamp ORDER BY period, ord) AS first_seen
+      FROM typed WHERE timestamp IS NOT NULL)
+WHERE first_seen = 1
+"""
+
+RANGE_OUTLIERS_SQL = f"""
+SELECT station_code, timestamp, outdoor_temp_c FROM ({RAW_WEATHER_ITEMS_SQL})
+WHERE outdoor_temp_c IS NOT NULL AND NOT (outdoor_temp_c BETWEEN -30 AND 50)
+"""
+
+CLIP_AND_FILL_SQL = f"""
+SELECT station_code, timestamp, outdoor_temp_c, least(100.0, greatest(0.0, outdoor_humidity)) AS outdoor_humidity,
+       greatest(0.0, coalesce(outdoor_wind_speed, 0.0)) AS outdoor_wind_speed
+FROM ({RAW_WEATHER_ITEMS_SQL})
+"""
