@@ -164,10 +164,6 @@ def pue_band(pue_col) -> F.Column:
     return F.when(p < 1.4, "efficient").when(p < 1.8, "average").otherwise("inefficient")
 
 
-def benchmarks_frame(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(PUE_BENCHMARKS, "benchmark string, benchmark_pue double")
-
-
 def with_each_benchmark(df: DataFrame) -> DataFrame:
     """One row per input row and benchmark: a fixed six-fold expansion inside each task."""
     rows = F.array(*[F.struct(F.lit(n).alias("benchmark"), F.lit(v).alias("benchmark_pue"))
@@ -206,11 +202,6 @@ def peak_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_peak_snapshot(hourly_energy_for(spark, data_dir))
 
 
-def scenarios_frame(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(SCENARIOS, "scenario string, util_multiplier double, outdoor_override double, "
-                                            "chiller_ratio double")
-
-
 def with_each_scenario(df: DataFrame) -> DataFrame:
     """One row per input row and what-if scenario: a fixed four-fold expansion inside each task."""
     rows = F.array(*[F.struct(F.lit(n).alias("scenario"), F.lit(m).cast("double").alias("util_multiplier"),
