@@ -87,3 +87,15 @@ def test_validation_rules_flag_each_violation(spark):
     assert [r.reading_id for r in validate_readings(df, "drop").collect()] == [1]
     with pytest.raises(ValueError):
         validate_readings(df, "error")
+
+
+def test_free_cooling_worked_example(spark):
+    e = E.free_cooling_efficiency("t", "h", "s")
+    cols = E.free_cooling_columns("q", e)
+    out = evaluate(spark, [(500.0, 18.5, 75.0, 18.0), (500.0, None, 75.0, 18.0), (500.0, 10.0, 40.0, 18.0)],
+                   "q double, t double, h double, s double", cols)
+    assert out[0]["efficiency"] == pytest.approx(0.47025)
+    assert out[0]["cooling_kw"] == pytest.approx(235.125) and out[0]["fan_kw"] == pytest.approx(29.419375)
+    assert out[0]["regime"] == "mixed" and out[0]["available"] is True
+    assert all(v is None for v in out[1].values())
+    assert out[2]["regime"] == "full"
