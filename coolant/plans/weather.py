@@ -182,11 +182,9 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     issued = forecasts.select("forecast_id", "issued_at")
     fc = (build_forecast_grid(forecasts).join(sites, "site_id").join(issued, "forecast_id")
           .drop("site_id").withColumn("source", F.lit("forecast")))
-    cols = ["source", "station_code", "timestamp", "forecast_id", "issued_at", *WEATHER_MEASURES]
     both = observed.unionByName(fc, allowMissingColumns=True)
-    return both.select(*[F.col(c) if c not in ("forecast_id", "issued_at") else F.col(c) for c in cols]).select(
-        "source", "station_code", "timestamp", F.col("forecast_id").cast("bigint"),
-        F.col("issued_at").cast("timestamp_ntz"), *WEATHER_MEASURES)
+    return both.select("source", "station_code", "timestamp", F.col("forecast_id").cast("bigint"),
+                       F.col("issued_at").cast("timestamp_ntz"), *WEATHER_MEASURES)
 
 
 def build_asof_weather(trace_once: DataFrame, halls: DataFrame, sites: DataFrame,
