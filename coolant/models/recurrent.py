@@ -48,10 +48,6 @@ def limit_blas_threads(threads: int = 1) -> None:
                 return
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (1.0 + np.tanh(0.5 * x))
-
-
 @dataclass
 class LSTMRegressor:
     """Weights of a stacked LSTM with a linear head; ``params`` maps names to arrays."""
@@ -106,60 +102,90 @@ class LSTMRegressor:
 
     # ------------------------------------------------------------ forward and backward
 
+    def _gate_constants(self):
+        """Per-gate constants for fused activations over [input, forget, cell, output].
+
+        sigmoid(z) = 0.5 + 0.5 tanh(z / 2), so one tanh over the scaled pre-activations
+        gives all four gates: scale 0.5 and offset 0.5 on the sigmoid gates, scale 1 and
+        offset 0 on the cell gate. The derivative of each gate is (1 - a)(a + k) with k = 0
+        for sigmoid gates and k = 1 for the tanh gate.
+        """
+        hsz = self.hidden
+        scale = np.full(4 * hsz, 0.5)
+        scale[2 * hsz:3 * hsz] = 1.0
+        offset = np.full(4 * hsz, 0.5)
+        offset[2 * hsz:3 * hsz] = 0.0
+        k = np.zeros(4 * hsz)
+        k[2 * hsz:3 * hsz] = 1.0
+        return scale, offset, k
+
     def _layer_forward(self, x: np.ndarray, layer: int):
-        """Run one layer over (batch, steps, inputs); return outputs and the cache."""
+        """Run one layer over (batch, steps, inputs); return outputs and the cache.
+
+        Buffers are time-major (steps, batch, ...), so each step works on contiguous rows.
+        """
         p = self.params
         b, steps, _ = x.shape
         hsz = self.hidden
-        pre = (x.reshape(b * steps, -1) @ p[f"wx{layer}"]).reshape(b, steps, 4 * hsz) + p[f"b{layer}"]
+        scale, offset, _ = self._gate_constants()
+        xt = np.ascontiguousarray(x.transpose(1, 0, 2)).reshape(steps * b, -1)
+        acts = (xt @ p[f"wx{layer}"]).reshape(steps, b, 4 * hsz)
+        acts += p[f"b{layer}"]
+        cs = np.empty((steps, b, hsz))
+        tcs = np.empty((steps, b, hsz))
+        hs = np.empty((steps, b, hsz))
         h = np.zeros((b, hsz))
         c = np.zeros((b, hsz))
-        hs = np.empty((b, steps, hsz))
-        cache = []
         wh = p[f"wh{layer}"]
         for t in range(steps):
-            z = pre[:, t] + h @ wh
-            i = _sigmoid(z[:, :hsz])
-            f = _sigmoid(z[:, hsz:2 * hsz])
-            g = np.tanh(z[:, 2 * hsz:3 * hsz])
-            o = _sigmoid(z[:, 3 * hsz:])
-            c_prev, h_prev = c, h
-            c = f * c + i * g
-            tc = np.tanh(c)
-            h = o * tc
-            hs[:, t] = h
-            cache.append((i, f, g, o, c_prev, h_prev, tc))
-        return hs, cache
+            a = acts[t]
+            a += h @ wh
+            a *= scale
+            np.tanh(a, out=a)
+            a *= scale
+            a += offset
+            c = a[:, hsz:2 * hsz] * c + a[:, :hsz] * a[:, 2 * hsz:3 * hsz]
+            cs[t] = c
+            tc = tcs[t]
+            np.tanh(c, out=tc)
+            h = hs[t]
+            np.multiply(a[:, 3 * hsz:], tc, out=h)
+        return hs.transpose(1, 0, 2), (xt, acts, cs, tcs, hs)
 
     def _layer_backward(self, x: np.ndarray, cache, dhs: np.ndarray, layer: int, grads: dict,
                         need_dx: bool) -> np.ndarray | None:
         p = self.params
         b, steps, _ = x.shape
         hsz = self.hidden
-        wh = p[f"wh{layer}"]
-        dz_all = np.empty((b, steps, 4 * hsz))
+        xt, acts, cs, tcs, hs = cache
+        _, _, k = self._gate_constants()
+        dacts = (1.0 - acts) * (acts + k)
+        dhs_t = dhs.transpose(1, 0, 2)
+        wh_t = p[f"wh{layer}"].T
+        dz_all = np.empty((steps, b, 4 * hsz))
         dh_next = np.zeros((b, hsz))
         dc_next = np.zeros((b, hsz))
-        dwh = np.zeros_like(wh)
+        zeros = np.zeros((b, hsz))
         for t in range(steps - 1, -1, -1):
-            i, f, g, o, c_prev, h_prev, tc = cache[t]
-            dh = dhs[:, t] + dh_next
-            do = dh * tc
-            dc = dh * o * (1.0 - tc * tc) + dc_next
-            dz = dz_all[:, t]
-            dz[:, :hsz] = dc * g * i * (1.0 - i)
-            dz[:, hsz:2 * hsz] = dc * c_prev * f * (1.0 - f)
-            dz[:, 2 * hsz:3 * hsz] = dc * i * (1.0 - g * g)
-            dz[:, 3 * hsz:] = do * o * (1.0 - o)
-            dc_next = dc * f
-            dwh += h_prev.T @ dz
-            dh_next = dz @ wh.T
-        flat_dz = dz_all.reshape(b * steps, 4 * hsz)
-        grads[f"wx{layer}"] = x.reshape(b * steps, -1).T @ flat_dz
-        grads[f"wh{layer}"] = dwh
+            a, tc = acts[t], tcs[t]
+            c_prev = cs[t - 1] if t > 0 else zeros
+            dh = dhs_t[t] + dh_next
+            dc = dh * a[:, 3 * hsz:] * (1.0 - tc * tc) + dc_next
+            dz = dz_all[t]
+            np.multiply(dc, a[:, 2 * hsz:3 * hsz], out=dz[:, :hsz])
+            np.multiply(dc, c_prev, out=dz[:, hsz:2 * hsz])
+            np.multiply(dc, a[:, :hsz], out=dz[:, 2 * hsz:3 * hsz])
+            np.multiply(dh, tc, out=dz[:, 3 * hsz:])
+            dz *= dacts[t]
+            dc_next = dc * a[:, hsz:2 * hsz]
+            dh_next = dz @ wh_t
+        flat_dz = dz_all.reshape(steps * b, 4 * hsz)
+        h_prev = np.concatenate([np.zeros((1, b, hsz)), hs[:-1]], axis=0).reshape(steps * b, hsz)
+        grads[f"wx{layer}"] = xt.T @ flat_dz
+        grads[f"wh{layer}"] = h_prev.T @ flat_dz
         grads[f"b{layer}"] = flat_dz.sum(axis=0)
         if need_dx:
-            return (flat_dz @ p[f"wx{layer}"].T).reshape(b, steps, -1)
+            return (flat_dz @ p[f"wx{layer}"].T).reshape(steps, b, -1).transpose(1, 0, 2)
         return None
 
     def predict(self, x: np.ndarray) -> np.ndarray:
