@@ -180,33 +180,43 @@ def violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.select(F.explode("violations").alias("rule")).groupBy("rule").count()
 
 
-def build_validation_errors(normalized: DataFrame) -> DataFrame:
+def validation_columns(normalized: DataFrame) -> DataFrame:
+    """Every reading with ``comparable`` (observed load > 0, model IT > 0, known temperature)
+    and, on comparable rows, the model-versus-observation values, errors and pass flag."""
     n = build_inlet_adjusted(normalized)
     it, t = F.col("model_it_kw"), F.col("outdoor_temp_c")
     obs = F.col("zone_load_kw")
-    rows = n.where(obs.isNotNull() & (obs > 0) & (it > 0) & t.isNotNull())
+    comparable = F.coalesce(obs.isNotNull() & (obs > 0) & (it > 0) & t.isNotNull(), F.lit(False))
+    rows = n.withColumn("comparable", comparable)
+    on = F.col("comparable")
     model_chiller = E.chiller_kw(it, t)
-    model_pue = (it + model_chiller + E.other_kw(it)) / it
     rows = rows.withColumns({
-        "observed_load_kw": obs,
-        "model_load_kw": it,
-        "__model_chiller": model_chiller,
-        "model_pue": model_pue,
-        "observed_pue": (obs + F.col("hvac_kw")) / obs,
+        "observed_load_kw": F.when(on, obs),
+        "model_load_kw": F.when(on, it),
+        "__model_chiller": F.when(on, model_chiller),
+        "model_pue": F.when(on, (it + model_chiller + E.other_kw(it)) / it),
+        "observed_pue": F.when(on, (obs + F.col("hvac_kw")) / obs),
     })
     hvac = F.col("hvac_kw")
     rows = rows.withColumns({
-        "load_err_pct": F.abs(F.col("model_load_kw") - obs) / obs * 100.0,
-        "chiller_err_pct": F.when(hvac > 0, F.abs(F.col("__model_chiller") - hvac) / hvac * 100.0),
-        "pue_err_pct": F.when(F.col("observed_pue") > 0,
+        "load_err_pct": F.when(on, F.abs(F.col("model_load_kw") - obs) / obs * 100.0),
+        "chiller_err_pct": F.when(on & (hvac > 0), F.abs(F.col("__model_chiller") - hvac) / hvac * 100.0),
+        "pue_err_pct": F.when(on & (F.col("observed_pue") > 0),
                               F.abs(F.col("model_pue") - F.col("observed_pue")) / F.col("observed_pue") * 100.0),
     })
-    errs = ["load_err_pct", "chiller_err_pct", "pue_err_pct"]
-    passed = F.lit(True)
-    for e in errs:
+    passed = on
+    for e in VALIDATION_ERRORS:
         passed = passed & F.coalesce(F.col(e) < ERROR_LIMIT_PCT, F.lit(True))
+    return rows.withColumn("passed", passed)
+
+
+VALIDATION_ERRORS = ["load_err_pct", "chiller_err_pct", "pue_err_pct"]
+
+
+def build_validation_errors(normalized: DataFrame) -> DataFrame:
+    rows = validation_columns(normalized).where(F.col("comparable"))
     return rows.select("reading_id", "hall_id", "observed_load_kw", "model_load_kw", "observed_pue",
-                       "model_pue", *errs, passed.alias("passed"))
+                       "model_pue", *VALIDATION_ERRORS, "passed")
 
 
 def validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,30 +225,29 @@ def validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hall: mean errors, pass counts and an overall verdict (all means below 10 %)."""
-    plant = read_table(spark, data_dir, "plant_readings")
-    errs = build_validation_errors(build_normalized(plant))
-    agg = errs.groupBy("hall_id").agg(
-        F.count("*").alias("rows"),
+    """Per hall: mean errors, pass counts and an overall verdict (all means below 10 %).
+
+    One grouped pass over all readings: halls without a comparable reading still get a row
+    (zero counts, failing), without a second scan to list the halls.
+    """
+    v = validation_columns(build_normalized(read_table(spark, data_dir, "plant_readings")))
+    on = F.col("comparable")
+    agg = v.groupBy("hall_id").agg(
+        F.count_if(on).cast("bigint").alias("rows"),
         F.avg("load_err_pct").alias("mean_load_err"),
         F.avg("chiller_err_pct").alias("mean_chiller_err"),
         F.avg("pue_err_pct").alias("mean_pue_err"),
         F.avg("observed_load_kw").alias("mean_observed_load"),
         F.avg("model_load_kw").alias("mean_model_load"),
-        F.count_if("passed").alias("passed_rows"),
-        F.count_if(F.col("chiller_err_pct").isNull()).alias("chiller_na_rows"),
+        F.count_if(F.col("passed")).cast("bigint").alias("passed_rows"),
+        F.count_if(on & F.col("chiller_err_pct").isNull()).cast("bigint").alias("chiller_na_rows"),
     )
-    halls = plant.select("hall_id").distinct()
-    j = halls.join(agg, "hall_id", "left")
     means = ["mean_load_err", "mean_chiller_err", "mean_pue_err"]
     ok = F.lit(True)
     for m in means:
         ok = ok & F.coalesce(F.col(m) < ERROR_LIMIT_PCT, F.lit(False))
-    return j.select("hall_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), *means,
-                    "mean_observed_load", "mean_model_load",
-                    F.coalesce("passed_rows", F.lit(0)).cast("bigint").alias("passed_rows"),
-                    F.coalesce("chiller_na_rows", F.lit(0)).cast("bigint").alias("chiller_na_rows"),
-                    ok.alias("overall_pass"))
+    return agg.select("hall_id", "rows", *means, "mean_observed_load", "mean_model_load", "passed_rows",
+                      "chiller_na_rows", ok.alias("overall_pass"))
 
 
 def build_pid(readings: DataFrame, kp=PID_KP, ki=PID_KI, kd=PID_KD, setpoint=PID_SETPOINT_C,
