@@ -26,7 +26,11 @@ def build_alarm_events(status: DataFrame) -> DataFrame:
     The effective scenario carries forward over NULLs and starts as normal. A change to a
     crisis raises WARN, a change back to normal INFO; hot return air raises ERROR on its own.
     """
-    once = status.dropDuplicates(["log_id"])
+    # Copies of an evaluation share its hall, so one partitioning by hall serves both the
+    # removal of copies and the time-ordered window: a single shuffle.
+    copies = Window.partitionBy("hall_id", "log_id").orderBy("ts")
+    once = (status.repartition("hall_id").withColumn("__copy", F.row_number().over(copies))
+            .where(F.col("__copy") == 1).drop("__copy"))
     w = Window.partitionBy("hall_id").orderBy("ts", "log_id")
     s = once.withColumn("__s", normalize_scenario())
     s = s.withColumn("scenario_eff", F.coalesce(
