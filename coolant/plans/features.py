@@ -61,9 +61,9 @@ def build_training_table(spark: SparkSession, data_dir: str, keep_raw: bool = Fa
     """
     trace_once = build_trace_once(read_table(spark, data_dir, "workload_trace"))
     grid = build_hall_grid(trace_once).select("hall_id", "timestamp", *MEASURES)
-    raw = grid.select("hall_id", "timestamp", *[F.col(c).alias(f"raw_{c}") for c in MEASURES])
-    aligned = interpolate_linear(grid.join(raw, ["hall_id", "timestamp"]) if keep_raw else grid,
-                                 KEYS, ORDER, MEASURES, limit=None)
+    if keep_raw:
+        grid = grid.select("*", *[F.col(c).alias(f"raw_{c}") for c in MEASURES])
+    aligned = interpolate_linear(grid, KEYS, ORDER, MEASURES, limit=None)
     halls = read_table(spark, data_dir, "halls").select("hall_id", "site_id", "n_cpu_servers", "n_gpu_servers")
     sites = read_table(spark, data_dir, "sites").select("site_id", "station_code")
     default_spec = (build_spec_catalog(read_table(spark, data_dir, "server_specs"))
