@@ -57,10 +57,15 @@ class LSTMRegressor:
     layers: int = LAYERS
     params: dict[str, np.ndarray] = field(default_factory=dict)
 
+    @property
+    def dtype(self):
+        """Precision of the arithmetic: that of the weights."""
+        return self.params["wh0"].dtype
+
     @classmethod
     def initialised(cls, n_features: int, rng: np.random.Generator, hidden: int = HIDDEN,
-                    layers: int = LAYERS) -> LSTMRegressor:
-        """Uniform(-1/sqrt(hidden), 1/sqrt(hidden)) initial weights."""
+                    layers: int = LAYERS, dtype=np.float64) -> LSTMRegressor:
+        """Uniform(-1/sqrt(hidden), 1/sqrt(hidden)) initial weights in ``dtype``."""
         k = 1.0 / np.sqrt(hidden)
         p = {}
         n_in = n_features
@@ -71,7 +76,7 @@ class LSTMRegressor:
             n_in = hidden
         p["wy"] = rng.uniform(-k, k, (hidden, 1))
         p["by"] = rng.uniform(-k, k, 1)
-        return cls(n_features, hidden, layers, p)
+        return cls(n_features, hidden, layers, {name: w.astype(dtype) for name, w in p.items()})
 
     # ------------------------------------------------------------ flat storage
 
@@ -82,8 +87,10 @@ class LSTMRegressor:
         return np.concatenate([self.params[n].ravel() for n in self.names()])
 
     @classmethod
-    def from_flat(cls, values, n_features: int, hidden: int = HIDDEN, layers: int = LAYERS) -> LSTMRegressor:
-        values = np.asarray(values, dtype=float)
+    def from_flat(cls, values, n_features: int, hidden: int = HIDDEN, layers: int = LAYERS,
+                  dtype=np.float32) -> LSTMRegressor:
+        """Weights from their flat storage, in the precision they were trained in."""
+        values = np.asarray(values, dtype=dtype)
         shapes = {}
         n_in = n_features
         for layer in range(layers):
@@ -111,11 +118,11 @@ class LSTMRegressor:
         for sigmoid gates and k = 1 for the tanh gate.
         """
         hsz = self.hidden
-        scale = np.full(4 * hsz, 0.5)
+        scale = np.full(4 * hsz, 0.5, dtype=self.dtype)
         scale[2 * hsz:3 * hsz] = 1.0
-        offset = np.full(4 * hsz, 0.5)
+        offset = np.full(4 * hsz, 0.5, dtype=self.dtype)
         offset[2 * hsz:3 * hsz] = 0.0
-        k = np.zeros(4 * hsz)
+        k = np.zeros(4 * hsz, dtype=self.dtype)
         k[2 * hsz:3 * hsz] = 1.0
         return scale, offset, k
 
@@ -128,14 +135,15 @@ class LSTMRegressor:
         b, steps, _ = x.shape
         hsz = self.hidden
         scale, offset, _ = self._gate_constants()
-        xt = np.ascontiguousarray(x.transpose(1, 0, 2)).reshape(steps * b, -1)
+        dt = self.dtype
+        xt = np.ascontiguousarray(x.transpose(1, 0, 2), dtype=dt).reshape(steps * b, -1)
         acts = (xt @ p[f"wx{layer}"]).reshape(steps, b, 4 * hsz)
         acts += p[f"b{layer}"]
-        cs = np.empty((steps, b, hsz))
-        tcs = np.empty((steps, b, hsz))
-        hs = np.empty((steps, b, hsz))
-        h = np.zeros((b, hsz))
-        c = np.zeros((b, hsz))
+        cs = np.empty((steps, b, hsz), dtype=dt)
+        tcs = np.empty((steps, b, hsz), dtype=dt)
+        hs = np.empty((steps, b, hsz), dtype=dt)
+        h = np.zeros((b, hsz), dtype=dt)
+        c = np.zeros((b, hsz), dtype=dt)
         wh = p[f"wh{layer}"]
         for t in range(steps):
             a = acts[t]
@@ -162,10 +170,11 @@ class LSTMRegressor:
         dacts = (1.0 - acts) * (acts + k)
         dhs_t = dhs.transpose(1, 0, 2)
         wh_t = p[f"wh{layer}"].T
-        dz_all = np.empty((steps, b, 4 * hsz))
-        dh_next = np.zeros((b, hsz))
-        dc_next = np.zeros((b, hsz))
-        zeros = np.zeros((b, hsz))
+        dt = self.dtype
+        dz_all = np.empty((steps, b, 4 * hsz), dtype=dt)
+        dh_next = np.zeros((b, hsz), dtype=dt)
+        dc_next = np.zeros((b, hsz), dtype=dt)
+        zeros = np.zeros((b, hsz), dtype=dt)
         for t in range(steps - 1, -1, -1):
             a, tc = acts[t], tcs[t]
             c_prev = cs[t - 1] if t > 0 else zeros
@@ -180,7 +189,7 @@ class LSTMRegressor:
             dc_next = dc * a[:, hsz:2 * hsz]
             dh_next = dz @ wh_t
         flat_dz = dz_all.reshape(steps * b, 4 * hsz)
-        h_prev = np.concatenate([np.zeros((1, b, hsz)), hs[:-1]], axis=0).reshape(steps * b, hsz)
+        h_prev = np.concatenate([np.zeros((1, b, hsz), dtype=dt), hs[:-1]], axis=0).reshape(steps * b, hsz)
         grads[f"wx{layer}"] = xt.T @ flat_dz
         grads[f"wh{layer}"] = h_prev.T @ flat_dz
         grads[f"b{layer}"] = flat_dz.sum(axis=0)
@@ -190,7 +199,7 @@ class LSTMRegressor:
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Predictions for windows (n, steps, features)."""
-        x = np.asarray(x, dtype=float)
+        x = np.asarray(x, dtype=self.dtype)
         out = np.empty(x.shape[0])
         for start in range(0, x.shape[0], 1024):
             h = x[start:start + 1024]
@@ -203,13 +212,15 @@ class LSTMRegressor:
                        dropout: float = DROPOUT) -> tuple[float, dict]:
         """Mean squared error of a batch and its gradients, with dropout between layers."""
         inputs, caches, masks = [], [], []
+        x = np.asarray(x, dtype=self.dtype)
+        y = np.asarray(y, dtype=self.dtype)
         h = x
         for layer in range(self.layers):
             inputs.append(h)
             h, cache = self._layer_forward(h, layer)
             caches.append(cache)
             if layer < self.layers - 1 and dropout > 0:
-                mask = (rng.random(h.shape) >= dropout) / (1.0 - dropout)
+                mask = ((rng.random(h.shape) >= dropout) / (1.0 - dropout)).astype(self.dtype)
                 h = h * mask
             else:
                 mask = None
@@ -217,7 +228,7 @@ class LSTMRegressor:
         last = h[:, -1]
         pred = last @ self.params["wy"] + self.params["by"]
         diff = pred[:, 0] - y
-        loss = float(np.mean(diff * diff))
+        loss = float(np.mean(np.square(diff, dtype=np.float64)))
         grads: dict[str, np.ndarray] = {}
         dpred = (2.0 / y.size) * diff[:, None]
         grads["wy"] = last.T @ dpred
@@ -240,10 +251,14 @@ class FitResult:
 
 def fit(x_train: np.ndarray, y_train: np.ndarray, x_valid: np.ndarray, y_valid: np.ndarray, seed: int,
         epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, lr: float = LEARNING_RATE,
-        shuffle: bool = True) -> FitResult:
-    """Adam training; per epoch the batch-size-weighted training loss and the validation loss."""
+        shuffle: bool = True, dtype=np.float32) -> FitResult:
+    """Adam training; per epoch the batch-size-weighted training loss and the validation loss.
+
+    Arithmetic runs in ``dtype`` (single precision by default: the inputs are float windows
+    and the gate functions dominate the cost); losses are reported in double precision.
+    """
     rng = np.random.default_rng(seed)
-    model = LSTMRegressor.initialised(x_train.shape[2], rng)
+    model = LSTMRegressor.initialised(x_train.shape[2], rng, dtype=dtype)
     m = {k: np.zeros_like(v) for k, v in model.params.items()}
     v = {k: np.zeros_like(v) for k, v in model.params.items()}
     b1, b2 = ADAM_BETAS

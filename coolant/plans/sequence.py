@@ -71,7 +71,7 @@ def fit_models(training: DataFrame) -> DataFrame:
 
 def models_dir(spark: SparkSession, data_dir: str) -> str:
     tag = hashlib.sha1(json.dumps({"length": SEQUENCE_LENGTH, "hidden": R.HIDDEN, "epochs": R.EPOCHS,
-                                   "features": SEQUENCE_FEATURES}).encode()).hexdigest()[:10]
+                                   "features": SEQUENCE_FEATURES, "precision": "float32"}).encode()).hexdigest()[:10]
     return job_dir(spark, data_dir, f"sequence_models/{tag}")
 
 
