@@ -303,3 +303,23 @@ def energy_report_run(spark: SparkSession, data_dir: str, first_date=None, last_
         last_date = last_date or bounds["hi"]
     out = output_dir or job_dir(spark, data_dir, "energy_report")
     return run_energy_report(spark, data_dir, str(first_date), str(last_date), out)
+
+
+def build_weekly_energy(hourly: DataFrame, step_hours: float = 1.0) -> DataFrame:
+    """Per hall and week (starting Monday): hours, energy, IT energy, carbon, cost, mean PUE
+    and peak IT power, from hall-hour energy rows."""
+    week = F.date_sub(F.to_date("hour"), F.weekday("hour"))
+    agg = hourly.groupBy("hall_id", "site_id", week.alias("week_start")).agg(
+        F.count("*").alias("hours"),
+        F.coalesce(F.sum(F.col("total_power_kw") * step_hours), F.lit(0.0)).alias("energy_kwh"),
+        F.coalesce(F.sum(F.col("it_power_kw") * step_hours), F.lit(0.0)).alias("it_kwh"),
+        F.avg("pue").alias("mean_pue"), F.max("it_power_kw").alias("peak_it_kw"))
+    e = F.col("energy_kwh")
+    return agg.select("hall_id", "site_id", "week_start", "hours", "energy_kwh", "it_kwh",
+                      (e * CO2_KG_PER_KWH / 1000.0).alias("co2_t"), (e * COST_KRW_PER_KWH).alias("cost_krw"),
+                      "mean_pue", "peak_it_kw")
+
+
+def hall_weekly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly energy, carbon and cost per hall, for capacity and budget planning."""
+    return build_weekly_energy(hourly_energy_for(spark, data_dir))

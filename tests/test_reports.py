@@ -67,3 +67,19 @@ def test_scenario_delta_against_normal(spark):
     assert out["server_surge"].it_change_pct == pytest.approx(30.0)
     assert out["heat_wave"].delta_mean_pue == pytest.approx(0.15)
     assert out["heat_wave"].delta_cost_krw == pytest.approx(15.0 * 120)
+
+
+def test_weekly_energy_groups_monday_weeks(spark):
+    from coolant.plans.energy_report import build_weekly_energy
+
+    # 2024-03-03 is a Sunday and 2024-03-04 a Monday.
+    sunday = dt.datetime(2024, 3, 3, 23)
+    rows = [(1, 1, sunday, 0.5, 100.0, 20.0, 100.0, 10.0, 115.0, 25.0, 4.0, 1.15, "hybrid"),
+            (1, 1, sunday + dt.timedelta(hours=1), 0.5, 200.0, 20.0, 200.0, 20.0, 230.0, 25.0, 4.0, 1.15, "hybrid"),
+            (1, 1, sunday + dt.timedelta(hours=2), 0.5, None, None, None, None, None, None, None, None, None)]
+    out = {str(r.week_start): r for r in build_weekly_energy(spark.createDataFrame(rows, HOURLY)).collect()}
+    assert set(out) == {"2024-02-26", "2024-03-04"}
+    assert out["2024-02-26"].energy_kwh == pytest.approx(115.0)
+    nxt = out["2024-03-04"]
+    assert nxt.hours == 2 and nxt.energy_kwh == pytest.approx(230.0) and nxt.peak_it_kw == pytest.approx(200.0)
+    assert nxt.cost_krw == pytest.approx(230.0 * 120) and nxt.co2_t == pytest.approx(230.0 * 0.459 / 1000)
