@@ -68,39 +68,28 @@ def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per session).
 
-    Jobs that run pandas functions on executors need the package there. It is zipped into
-    the shared checkpoint folder and registered with ``addPyFile``, which Spark distributes to
-    every executor, including ones that join later.
+    Jobs that run Python functions on executors need the package there. It is zipped into a
+    temporary folder of the driver and registered with ``addPyFile``, which sends it to every
+    executor, including ones that join later.
     """
+    import tempfile
     import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_coolant_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    digest = hashlib.sha1()
-    files = []
-    for root, _, names in os.walk(pkg_dir):
-        for name in sorted(names):
-            if name.endswith(".py"):
-                full = os.path.join(root, name)
-                files.append(full)
-                with open(full, "rb") as fh:
-                    digest.update(fh.read())
-    target_dir = f"{checkpoint_dir(spark).rstrip('/')}/coolant/pyfiles"
-    if target_dir.startswith("file:"):
-        target_dir = target_dir[len("file:"):]
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, f"coolant-{digest.hexdigest()[:12]}.zip")
-    if not os.path.exists(target):
-        with zipfile.ZipFile(target, "w") as zf:
-            for full in files:
-                zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="coolant-package-")), "coolant.zip")
+    with zipfile.ZipFile(target, "w") as archive:
+        for root, _, names in os.walk(pkg_dir):
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(target)
     sc._coolant_shipped = True
 
 
-
 def map_groups(df, key: str, fn, schema, order_cols=()):
     """Apply ``fn(key_value, rows)`` to the rows of every key, spread over all task slots.
 
