@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 
+_BLANKS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+
 
 def utf8(column: pa.Array) -> pa.Array:
     """The column as 64-bit-offset binary; nulls become empty."""
@@ -54,3 +56,8 @@ def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     total = np.concatenate([np.zeros(1, values.dtype if values.dtype.kind == "f" else np.int64),
                             np.cumsum(values, dtype=None if values.dtype.kind == "f" else np.int64)])
     return total[starts[1:]] - total[starts[:-1]]
+
+
+def words_only(text: str | None) -> bytes:
+    """The lower-cased words of a text in UTF-8, without ASCII punctuation, with single blanks around them."""
+    return b" " + b" ".join((text or "").lower().encode().translate(_BLANKS).split()) + b" "
