@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from coolant.llm import sampling
+from coolant.llm import columns, sampling
 from coolant.llm.columns import words_only
-from coolant.session import ship_package
 
 GRAM = 6  # bytes of the strings by which toxic and ordinary text are compared
 WINDOW, OVERLAP = 64, 16
 TOXIC_BYTES, ORDINARY_BYTES = 12_000, 8_000
+TOXIC_SHARE = 0.1  # of documents, as far as the calibration is concerned
 
 
 def grams(text: bytes) -> np.ndarray:
@@ -130,13 +130,18 @@ class WindowScorer:
 
 
 def fit_weights(evidence: np.ndarray, labels: np.ndarray, ridge: float = 0.1, steps: int = 30) -> np.ndarray:
-    """Logistic regression by Newton steps; toxic and ordinary documents weigh the same in total."""
-    share = np.where(labels == 1, labels.sum(), (1 - labels).sum())
-    importance = len(labels) / (2 * np.maximum(1, share))
-    weights = np.zeros(evidence.shape[1])
+    """Logistic regression by Newton steps, as if ``TOXIC_SHARE`` of all documents were toxic.
+
+    Without examples, every document gets that share as its probability.
+    """
+    importance = np.where(labels == 1, TOXIC_SHARE / max(1, labels.sum()), (1 - TOXIC_SHARE) / max(1, (1 - labels).sum()))
+    importance *= len(labels)
+    usual = np.zeros(evidence.shape[1])
+    usual[0] = math.log(TOXIC_SHARE / (1 - TOXIC_SHARE))
+    weights = usual.copy()
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(evidence @ weights, -30, 30)))
-        gradient = evidence.T @ (importance * (p - labels)) + ridge * weights
+        gradient = evidence.T @ (importance * (p - labels)) + ridge * (weights - usual)
         curve = (evidence * (importance * p * (1 - p))[:, None]).T @ evidence + ridge * np.eye(len(weights))
         weights = weights - np.linalg.solve(curve, gradient)
     return weights
@@ -164,7 +169,7 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_co
     """
     if {score_col, flag_col} & set(docs.columns):
         raise ValueError(f"docs already has a column {score_col} or {flag_col}")
-    ship_package(docs.sparkSession)
+    columns.prepare(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the dictionary sizes
     at = docs.columns.index(text_col)
 
