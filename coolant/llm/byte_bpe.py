@@ -18,7 +18,7 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-MAX_KEPT_PIECES = 1 << 20
+MAX_KEPT_PIECES = 1 << 18
 
 LETTER, NUMBER, SPACE = 1, 2, 3
 

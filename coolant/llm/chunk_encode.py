@@ -23,11 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coolant.llm import byte_bpe, columns
-from coolant.session import ship_package
 
 HASHED_BYTES = 32  # a power of two
 CUT_BITS = 10  # chunks have about 2^CUT_BITS bytes
-KEPT_BYTES = 64 << 20
+KEPT_BYTES = 32 << 20
 
 # A blank between two visible characters. Of longer UTF-8 sequences only two-byte ones from
 # U+00C0 on are taken, because no white space is among them.
@@ -131,7 +130,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
     repeated; other columns are not read.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    columns.prepare(spark)
     vocabulary = byte_bpe.send_vocabulary(spark, tokenizer)
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"

@@ -12,12 +12,26 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-SLICE_BYTES = 4 << 20
+from coolant.session import ship_package
+
+SLICE_BYTES = 1 << 20
+BATCH_ROWS = 500
 
 _BLANKS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
+def prepare(spark: SparkSession) -> None:
+    """Make the package importable on executors, and send texts there in batches of few rows.
+
+    Spark's usual 10,000 rows for each batch would take hundreds of megabytes of long texts.
+    """
+    ship_package(spark)
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def utf8(column: pa.Array) -> pa.Array:
     """The column as 64-bit-offset binary; nulls become empty."""
     column = column.cast(pa.large_string()) if not pa.types.is_large_binary(column.type) else column

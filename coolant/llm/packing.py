@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from coolant.llm import byte_bpe, columns
-from coolant.session import checkpoint_dir, ship_package
+from coolant.session import checkpoint_dir
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col: str = "doc_id",
@@ -37,7 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id
     start, length, ids_crc32, and with ``keep_ids`` the ids themselves. A null text is empty: its
     piece holds the end id alone.
     """
-    ship_package(docs.sparkSession)
+    columns.prepare(docs.sparkSession)
     vocabulary = byte_bpe.send_vocabulary(docs.sparkSession, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +121,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     checkpoint_dir(spark)
-    ship_package(spark)
+    columns.prepare(spark)
     # Both steps are written: the first so that sorting doesn't encode again, the second because
     # ranks must stay the same when a task is repeated.
     pieces = pieces.checkpoint()

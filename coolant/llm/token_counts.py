@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coolant.llm import byte_bpe, columns
-from coolant.session import ship_package
 
 
 def merged_count(symbols: list[int], merges: dict[tuple[int, int], int]) -> int:
@@ -85,7 +84,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512, id_col: str
     no tokens. Ids may be null or repeated; other columns are not read.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    columns.prepare(spark)
     vocabulary = byte_bpe.send_vocabulary(spark, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coolant.session import checkpoint_dir, ship_package
+from coolant.llm import columns
+from coolant.session import checkpoint_dir
 
 CRLF = "\r\n"
 BASE_32, DIGITS_32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -124,7 +125,7 @@ def read_captures(spark: SparkSession, path: str, with_payload: bool = True) ->
     ``response`` is the response or revisit record; ``metadata`` is an array. Each archive is read by
     one task. Without payloads, only their sizes and digests are moved.
     """
-    ship_package(spark)
+    columns.prepare(spark)
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
