@@ -7,14 +7,15 @@ byte array with offsets, so statistics run over all texts of a slice at once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from coolant.session import ship_package
+from coolant.session import checkpoint_dir, ship_package
 
 SLICE_BYTES = 1 << 20
 BATCH_ROWS = 500
@@ -32,6 +33,17 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
+def staged(frame: DataFrame) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    Like ``checkpoint``, this keeps what is costly or must not change; the files are compressed.
+    """
+    spark = frame.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/staged-{uuid.uuid4()}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def utf8(column: pa.Array) -> pa.Array:
     """The column as 64-bit-offset binary; nulls become empty."""
     column = column.cast(pa.large_string()) if not pa.types.is_large_binary(column.type) else column

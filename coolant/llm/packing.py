@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from coolant.llm import byte_bpe, columns
-from coolant.session import checkpoint_dir
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col: str = "doc_id",
@@ -120,13 +119,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     length, repeated rows included, may take each other's places. An empty table stays empty.
     """
     spark = pieces.sparkSession
-    checkpoint_dir(spark)
     columns.prepare(spark)
     # Both steps are written: the first so that sorting doesn't encode again, the second because
     # ranks must stay the same when a task is repeated.
-    pieces = pieces.checkpoint()
-    ordered = pieces.repartitionByRange(F.desc("length"), F.xxhash64(*pieces.columns)).sortWithinPartitions(
-        F.desc("length")).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    pieces = columns.staged(pieces)
+    ordered = columns.staged(pieces.repartitionByRange(F.desc("length"), F.xxhash64(*pieces.columns)).sortWithinPartitions(
+        F.desc("length")).withColumn("_place", F.monotonically_increasing_id()))
     counts = {r[0]: r[1] for r in ordered.groupBy("length").count().collect()}
     if any(not 1 <= length <= capacity for length in counts):
         raise ValueError(f"piece lengths must lie between 1 and {capacity}")
