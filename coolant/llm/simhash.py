@@ -67,10 +67,22 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, fp long")
 
 
-def _close_pairs(groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) within ``MAX_BITS`` bits out of small arrays ``fps`` of different fingerprints."""
-    return groups.select(F.explode("fps").alias("a"), "fps").select("a", F.explode("fps").alias("b")).where(
-        (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)).distinct()
+def _close_pairs(groups: DataFrame, once: str) -> DataFrame:
+    """Pairs (a, b) within ``MAX_BITS`` bits out of small arrays ``fps`` of different fingerprints.
+
+    A pair shares many keys. ``once`` is a condition on ``key`` and ``a ^ b`` that picks very few of them.
+    """
+    pairs = F.expr(f"""flatten(transform(fps, a -> transform(
+        filter(fps, b -> a < b and bit_count(a ^ b) <= {MAX_BITS} and {once}), b -> struct(a, b))))""")
+    return groups.select(F.explode(pairs).alias("pair")).select("pair.a", "pair.b").distinct()
+
+
+# The half that a key is made of differs in the ignored bit alone, or in none if the first bit is ignored.
+_ONCE_BY_HALF = """(if(shiftright(key, 37) = 0, (a ^ b) & 4294967295, shiftrightunsigned(a ^ b, 32)) in (
+    shiftleft(1L, cast(shiftright(key, 32) & 31 as int)), if((shiftright(key, 32) & 31) = 0, 0L, -1L)))"""
+# Both ignored bits differ, or one of them and the other is the lowest that is left.
+_ONCE_BY_BITS = """((a ^ b) in (shiftleft(1L, cast(key.bits div 64 as int)) | shiftleft(1L, key.bits % 64),
+    if(key.bits % 64 = 0, shiftleft(1L, cast(key.bits div 64 as int)), 0L), if(key.bits = 64, 1L, 0L)))"""
 
 
 def links(distinct: DataFrame) -> DataFrame:
@@ -83,15 +95,15 @@ def links(distinct: DataFrame) -> DataFrame:
             | (if(i < 32, fp & 4294967295, shiftrightunsigned(fp, 32)) & ~shiftleft(1L, i % 32)))""")).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b")).where(
         "n > 1").checkpoint()
-    twos = shared.where("n = 2").select(F.array("a", "b").alias("fps"))
+    twos = shared.where("n = 2").select("key", F.array("a", "b").alias("fps"))
     few = keyed.join(shared.where(f"n between 3 and {CROWD}").select("key"), "key").groupBy("key").agg(
-        F.collect_list("fp").alias("fps")).select("fps")
+        F.collect_list("fp").alias("fps"))
     crowded = keyed.join(shared.where(f"n > {CROWD}").select("key"), "key").select("fp").distinct()
     masked = crowded.select("fp", F.explode(F.expr("""
         flatten(transform(sequence(1, 63), i -> transform(sequence(0, i - 1),
-            j -> struct(i * 64 + j as bits, fp & ~(shiftleft(1L, i) | shiftleft(1L, j)) as rest))))""")).alias("key"))
-    fours = masked.groupBy("key").agg(F.collect_list("fp").alias("fps")).where("size(fps) > 1").select("fps")
-    return _close_pairs(twos.union(few).union(fours))
+            j -> struct(cast(i * 64 + j as int) as bits, fp & ~(shiftleft(1L, i) | shiftleft(1L, j)) as rest))))""")).alias("key"))
+    fours = masked.groupBy("key").agg(F.collect_list("fp").alias("fps")).where("size(fps) > 1")
+    return _close_pairs(twos.union(few), _ONCE_BY_HALF).union(_close_pairs(fours, _ONCE_BY_BITS))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
