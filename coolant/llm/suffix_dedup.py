@@ -8,14 +8,13 @@
    suffixes are sorted in two stages (``suffix_array``), and windows whose neighbours in that order
    share a prefix of ``length`` bytes repeat.
 3. Around an anchor with very many different stretches, one task can't hold them all. There,
-   windows are compared by digests that Spark counts.
+   stretches are compared by digests that Spark counts, and divided where they differ.
 4. Bytes under a repeated window are removed from each document.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,22 +26,14 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from coolant.llm import columns
 from coolant.llm.chunk_encode import HASHED_BYTES, rolling_hash
 from coolant.llm.suffix_array import repeated_starts
-from coolant.session import checkpoint_dir
 
 SEGMENT = 1 << 20  # windows of a long text that are looked at together
 CROWD = 1000  # stretches around an anchor that one task still sorts
 BLOCK_BYTES = 1 << 20  # text sorted at a time
+PART_WIDTHS = 24, 4, 1  # windows in a part of a crowded anchor's stretch, the last one 1
 END = b"\xff"  # in no UTF-8 text
 
 
-def _staged(frame: DataFrame) -> DataFrame:
-    """Write a table to the shared folder and read it back; smaller than a checkpoint."""
-    spark = frame.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/repeats-{uuid.uuid4()}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def anchors(data: np.ndarray, length: int) -> np.ndarray:
     """For each window of ``length`` bytes, the last place where the hash of 32 bytes is smallest."""
     span = length - HASHED_BYTES + 1
@@ -155,39 +146,67 @@ def _sort_suffixes(cut: DataFrame, length: int) -> DataFrame:
     return cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "row long, first long, last long")
 
 
-def _count_digests(cut: DataFrame, length: int) -> DataFrame:
-    """The same as ``_sort_suffixes``, by counting the digests of all windows."""
+def _count_parts(cut: DataFrame, length: int) -> DataFrame:
+    """The same as ``_sort_suffixes``, by counting digests of ever smaller parts of the stretches.
+
+    A part has the windows that begin in one slot, counted from the anchor. Its core is what they all
+    share. If nothing else has that core, none of its windows repeats; if another part is equal, all
+    do. Only one part of each kind that shares its core with other kinds is divided further.
+    """
+    found = None
+    parts = cut.select("row", "first", F.lit(None).cast("long").alias("at"), "bytes")
+    for width in PART_WIDTHS:
+        parts = columns.staged(_divide(parts, length, width))
+        kinds = parts.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("one"))
+        equal = parts.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"]).select("row", "first", "last")
+        found = equal if found is None else found.union(equal)
+        several = kinds.groupBy("core").agg(F.count("*").alias("k")).where("k > 1")
+        parts = parts.join(kinds.join(several, "core").select("one.*"), ["row", "first"]).select("row", "first", "at", "bytes")
+    return found
+
+
+def _divide(parts: DataFrame, length: int, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
         for batch in batches:
-            for row, first, own in zip(*(batch.column(c).to_pylist() for c in ("row", "first", "bytes"))):
-                digests = [xxhash.xxh3_128_digest(own[i:i + length]) for i in range(len(own) - length + 1)]
-                yield pa.record_batch([pa.array([row] * len(digests), pa.int64()),
-                                       pa.array(range(first, first + len(digests)), pa.int64()),
-                                       pa.array(digests, pa.binary())], ["row", "first", "digest"])
-
-    windows = cut.mapInArrow(run, "row long, first long, digest binary")
-    again = windows.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
-    return windows.join(again, "digest").select("row", "first", F.col("first").alias("last"))
+            rows = []
+            for row, first, at, own in zip(*(batch.column(c).to_pylist() for c in ("row", "first", "at", "bytes"))):
+                if at is None:
+                    at = first + int(anchors(np.frombuffer(own[:length], np.uint8), length)[0])
+                begin, n = 0, len(own) - length + 1
+                while begin < n:
+                    slot = begin - (first + begin - at) % width
+                    end = min(slot + width, n)
+                    text = own[begin:end - 1 + length]
+                    rows.append((row, first + begin, first + end - 1, at,
+                                 xxhash.xxh3_128_digest(own[slot + width - 1:slot + length]),
+                                 xxhash.xxh3_128_digest(text, begin - slot), text))
+                    begin = end
+            values = zip(*rows) if rows else [()] * 7
+            kinds = [pa.int64()] * 4 + [pa.binary()] * 3
+            yield pa.record_batch([pa.array(v, kind) for v, kind in zip(values, kinds)],
+                                  ["row", "first", "last", "at", "core", "whole", "bytes"])
+
+    return parts.mapInArrow(run, "row long, first long, last long, at long, core binary, whole binary, bytes binary")
 
 
 def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     """Rows (row, first, last): runs of windows of ``length`` bytes that also start elsewhere, from (row, text)."""
-    found = _staged(_find_stretches(texts, length))
+    found = columns.staged(_find_stretches(texts, length))
     shared = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("stretch").alias("low"),
                                          F.max("stretch").alias("high")).where("n > 1")
-    found = _staged(found.join(shared.select("anchor", (F.col("low") == F.col("high")).alias("alike")), "anchor"))
+    found = columns.staged(found.join(shared.select("anchor", (F.col("low") == F.col("high")).alias("alike")), "anchor"))
     settled = found.where("alike").select("row", "first", "last")
 
     open_ = found.where("not alike")
     kinds = open_.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one"))
-    kinds = _staged(kinds)
+    kinds = columns.staged(kinds)
     copies = open_.join(kinds.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select("row", "first", "last")
     crowded = kinds.groupBy("anchor").agg((F.count("*") > CROWD).alias("crowded"))
-    cut = _staged(_cut_out(texts, kinds.join(crowded, "anchor").select("one.*", "anchor", "crowded"), length))
+    cut = columns.staged(_cut_out(texts, kinds.join(crowded, "anchor").select("one.*", "anchor", "crowded"), length))
     return settled.union(copies).union(_sort_suffixes(cut.where("not crowded"), length)).union(
-        _count_digests(cut.where("crowded"), length))
+        _count_parts(cut.where("crowded"), length))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text",
