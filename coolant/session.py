@@ -134,55 +134,3 @@ def map_groups(df, key: str, fn, schema, order_cols=()):
                 yield out
 
     return parted.mapInPandas(run, schema)
-
-
-def map_subgroups(df, key: str, sub: str, fn, schema, order_cols=()):
-    """Apply ``fn(head_rows, key_value, sub_value, rows)`` to every (key, sub) group.
-
-    Rows with ``__side`` 0 are the key's head (for example its model); rows with ``__side``
-    1 belong to sub-groups (for example requests) of that key. Rows are hash-partitioned by
-    a hash of ``key`` over all task slots and streamed in (key, side, sub) order, so a task
-    holds one key's head and one sub-group's rows at a time; the head crosses the shuffle
-    once per key, not once per sub-group. ``head_rows`` is empty when the key has no head.
-    """
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql import functions as F
-
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    parted = df.repartition(n, F.xxhash64(F.col(key))).sortWithinPartitions(key, "__side", sub, *order_cols)
-    empty = pd.DataFrame(columns=df.columns)
-
-    def run(batches):
-        head_key, head = None, empty
-        cur, pending = None, []
-        for b in batches:
-            if b.empty:
-                continue
-            ks, sides, subs = b[key].to_numpy(), b["__side"].to_numpy(), b[sub].to_numpy()
-            change = np.flatnonzero((ks[1:] != ks[:-1]) | (sides[1:] != sides[:-1])
-                                    | ((subs[1:] != subs[:-1]) & ~(pd.isna(subs[1:]) & pd.isna(subs[:-1])))) + 1
-            starts = np.concatenate([[0], change])
-            ends = np.concatenate([change, [len(b)]])
-            for s, e in zip(starts, ends):
-                k, side, sv = ks[s], sides[s], subs[s]
-                ident = (k, side, sv)
-                if cur is not None and ident != cur:
-                    out = fn(head if head_key == cur[0] else empty, cur[0], cur[2], pd.concat(pending, ignore_index=True))
-                    if len(out):
-                        yield out
-                    cur, pending = None, []
-                if side == 0:
-                    if head_key != k:
-                        head_key, head = k, b.iloc[s:e]
-                    else:
-                        head = pd.concat([head, b.iloc[s:e]], ignore_index=True)
-                    continue
-                cur = ident
-                pending.append(b.iloc[s:e])
-        if cur is not None:
-            out = fn(head if head_key == cur[0] else empty, cur[0], cur[2], pd.concat(pending, ignore_index=True))
-            if len(out):
-                yield out
-
-    return parted.mapInPandas(run, schema)

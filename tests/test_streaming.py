@@ -91,7 +91,10 @@ def test_hourly_it_power_stream_drops_late_readings_and_resends(spark, tmp_path)
     late = (999, 1, 1, BASE + dt.timedelta(hours=1, minutes=10), 0.9, 0.5, 0.5, None, BASE + dt.timedelta(hours=5))
     resend = rows[5][:-1] + (rows[5][-1] + dt.timedelta(minutes=30),)
     invalid = (998, 2, 1, BASE + dt.timedelta(hours=2, minutes=1), -1.0, 0.5, 0.5, None, BASE + dt.timedelta(hours=2, minutes=2))
-    arrivals = sorted(rows + [late, resend, invalid], key=lambda r: r[-1])
+    late_resend = rows[0][:-1] + (BASE + dt.timedelta(hours=6),)
+    # A day later the arrival clock has passed all earlier hours.
+    next_day = (997, 1, 1, BASE + dt.timedelta(days=1), 0.5, 0.5, 0.5, None, BASE + dt.timedelta(days=1))
+    arrivals = sorted(rows + [late, resend, late_resend, invalid, next_day], key=lambda r: r[-1])
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     schema = spark.createDataFrame([], TRACE_SCHEMA).schema
     for part in (arrivals[: len(arrivals) // 2], arrivals[len(arrivals) // 2:]):
@@ -110,9 +113,20 @@ def test_hourly_it_power_stream_drops_late_readings_and_resends(spark, tmp_path)
                      for h, u in zip(counted["hall_id"], counted["avg_cpu"])]
     want = counted.groupby(["hall_id", "hour"]).agg(readings=("avg_cpu", "size"), mean_u=("avg_cpu", "mean"),
                                                      mean_it_power_kw=("it", "mean"))
-    # Hours become final once the watermark passes them; the last three hours stay open.
-    want = want[want.index.get_level_values("hour") <= BASE + dt.timedelta(hours=4)]
-    got = got[got.index.get_level_values("hour") <= BASE + dt.timedelta(hours=4)]
     assert len(got) == len(want)
     assert (got["readings"].to_numpy() == want["readings"].to_numpy()).all()
     assert np.allclose(got["mean_u"], want["mean_u"]) and np.allclose(got["mean_it_power_kw"], want["mean_it_power_kw"])
+
+
+def test_alarms_of_a_hall_days_behind_are_kept(spark, tmp_path):
+    crisis = lambda log_id, hall, day, hour: (log_id, hall, BASE + dt.timedelta(days=day, hours=hour), "heat_wave", 50.0, "x")
+    parts = [[crisis(1, 1, 5, 0), crisis(2, 2, 1, 0)], [crisis(3, 1, 6, 0), crisis(4, 2, 2, 0), crisis(2, 2, 1, 0)],
+             [crisis(5, 2, 2, 1), crisis(6, 2, 1, 5)]]
+    landing, out, ckpt = (str(tmp_path / d) for d in ("in", "out", "ckpt"))
+    schema = spark.createDataFrame([], STATUS_SCHEMA).schema
+    for part in parts:
+        land(spark, part, STATUS_SCHEMA, landing)
+        jobs.run_available(jobs.alarm_stream(jobs.read_landing(spark, landing, schema)), out, ckpt)
+    applied = jobs.kept_rows(spark, out, ["log_id", "level"]).where("level = 'ERROR'").collect()
+    assert sorted(r.log_id for r in applied) == [1, 2, 3, 4, 5]
+    assert jobs.dropped_count(spark, out) == 1  # the evaluation that came after a later one; the copy isn't counted
