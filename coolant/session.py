@@ -59,10 +59,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """Names, sizes, file counts and modification times of the tables in a folder, as text."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return ""
+    found = []
+    for table in fs.listStatus(folder):
+        size = fs.getContentSummary(table.getPath())
+        found.append(f"{table.getPath().getName()}:{size.getLength()}:{size.getFileCount()}:{table.getModificationTime()}")
+    return ",".join(sorted(found))
+
+
 def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
-    """A stable output folder for one job over one input folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/coolant/{tag}/{job}"
+    """The output folder of one job over one input folder in its present state.
+
+    Changed tables get another folder, so saved models and results of former data are never
+    mistaken for those of the present data. The input path is used as given.
+    """
+    state = f"{data_dir.rstrip('/')}|{input_state(spark, data_dir)}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/coolant/{hashlib.sha1(state.encode()).hexdigest()[:12]}/{job}"
 
 
 def ship_package(spark: SparkSession) -> None:
