@@ -24,7 +24,7 @@ from coolant.llm.components import connected_components
 from coolant.session import checkpoint_dir
 
 SEED = 42
-CROWD = 16  # fingerprints that share a key and are still compared with each other
+CROWD = 256  # fingerprints that share a key and are still compared in place, which is cheaper than 2,016 more keys each
 MAX_BITS = 2
 
 _BLOCK = 1 << 16
