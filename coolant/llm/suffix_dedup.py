@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from coolant.llm.suffix_array import repeated_starts
 
 SEGMENT = 1 << 20  # windows of a long text that are looked at together
 CROWD = 1000  # stretches around an anchor that one task still sorts
-BLOCK_BYTES = 1 << 20  # text sorted at a time
+BLOCK_BYTES = 1 << 19  # text sorted at a time
 PART_WIDTHS = 24, 4, 1  # windows in a part of a crowded anchor's stretch, the last one 1
 END = b"\xff"  # in no UTF-8 text
 
@@ -114,6 +115,38 @@ def _runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - 1
 
 
+def _promising(group: list[tuple[int, int, bytes]], length: int) -> list[tuple[int, int, bytes]]:
+    """Stretches (row, first, bytes) around one anchor, cut down to windows that may repeat.
+
+    Windows that begin in the same band, counted from the anchor, share a core. Equal windows have
+    equal cores, so a band whose core nothing else in the group has needs no sorting.
+    """
+    if len(group) < 2:
+        return []
+    begin = int(anchors(np.frombuffer(group[0][2][:length], np.uint8), length)[0])
+    mark = group[0][2][begin:begin + HASHED_BYTES]
+    band, cores, seen = length // 4, [], Counter()
+    for _, _, own in group:
+        at, own_cores = own.rfind(mark, 0, length), {}
+        for latest in range(at, -1, -band):
+            # Windows that begin at ``latest`` or up to ``band - 1`` bytes before it.
+            low, high = max(latest - band + 1, 0), min(latest, len(own) - length)
+            if low <= high:
+                own_cores[low, high] = own[latest:latest - band + 1 + length]
+        seen.update(own_cores.values())
+        cores.append(own_cores)
+    kept = []
+    for (row, first, own), own_cores in zip(group, cores):
+        ranges = [(0, len(own) - length)] if not own_cores else sorted(r for r, core in own_cores.items() if seen[core] > 1)
+        merged = []
+        for low, high in ranges:
+            if merged and merged[-1][1] + 1 == low:
+                low = merged.pop()[0]
+            merged.append((low, high))
+        kept += [(row, first + low, own[low:high + length]) for low, high in merged]
+    return kept
+
+
 def _sort_suffixes(cut: DataFrame, length: int) -> DataFrame:
     """Repeated windows (row, first, last) among stretches with the same anchor."""
     def repeats(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
@@ -130,18 +163,16 @@ def _sort_suffixes(cut: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Anchors come one after the other; as many whole groups as fit are sorted together.
-        block, size, group, anchor = [], 0, [], None
+        block, group, anchor = [], [], None
         for batch in batches:
             for row, first, own_anchor, own in zip(*(batch.column(c).to_pylist() for c in ("row", "first", "anchor", "bytes"))):
                 if own_anchor != anchor:
-                    block, group, anchor = block + group, [], own_anchor
-                    if size > BLOCK_BYTES:
+                    block, group, anchor = block + _promising(group, length), [], own_anchor
+                    if sum(len(own) for _, _, own in block) > BLOCK_BYTES:
                         yield repeats(block)
-                        block, size = [], 0
+                        block = []
                 group.append((row, first, own))
-                size += len(own)
-        if block or group:
-            yield repeats(block + group)
+        yield repeats(block + _promising(group, length))
 
     return cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "row long, first long, last long")
 
