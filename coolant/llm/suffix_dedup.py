@@ -227,7 +227,9 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     found = columns.staged(_find_stretches(texts, length))
     shared = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("stretch").alias("low"),
                                          F.max("stretch").alias("high")).where("n > 1")
-    found = columns.staged(found.join(shared.select("anchor", (F.col("low") == F.col("high")).alias("alike")), "anchor"))
+    # Stored first: Spark splits a frequent anchor's rows over tasks only if both sides of the join are plain.
+    shared = columns.staged(shared.select("anchor", (F.col("low") == F.col("high")).alias("alike")))
+    found = columns.staged(found.join(shared, "anchor"))
     settled = found.where("alike").select("row", "first", "last")
 
     open_ = found.where("not alike")
