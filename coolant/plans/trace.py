@@ -44,13 +44,11 @@ def valid_u(c="avg_cpu") -> F.Column:
 def build_hall_specs(halls: DataFrame, specs: DataFrame) -> DataFrame:
     """Per hall: server counts and per-server idle and max watts, defaults where unknown.
 
-    The server catalogue does not grow with the fleet, so it is broadcast.
+    Spark broadcasts the server catalogue while it is small.
     """
     s = specs.select("spec_id", "p_idle_w", "p_max_w")
-    cpu = F.broadcast(s.select(F.col("spec_id").alias("__cid"), F.col("p_idle_w").alias("__ci"),
-                               F.col("p_max_w").alias("__cm")))
-    gpu = F.broadcast(s.select(F.col("spec_id").alias("__gid"), F.col("p_idle_w").alias("__gi"),
-                               F.col("p_max_w").alias("__gm")))
+    cpu = s.select(F.col("spec_id").alias("__cid"), F.col("p_idle_w").alias("__ci"), F.col("p_max_w").alias("__cm"))
+    gpu = s.select(F.col("spec_id").alias("__gid"), F.col("p_idle_w").alias("__gi"), F.col("p_max_w").alias("__gm"))
     h = (halls.select("hall_id", "site_id", "n_cpu_servers", "n_gpu_servers", "cpu_spec_id", "gpu_spec_id",
                       "supply_temp_c")
          .join(cpu, F.col("cpu_spec_id") == F.col("__cid"), "left")
