@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coolant.llm import exact_dedup, packing, simhash, suffix_dedup, toxicity
+from coolant.llm import columns, exact_dedup, packing, simhash, suffix_dedup, toxicity
 from coolant.session import checkpoint_dir
 
 
@@ -24,6 +24,11 @@ def _free_name(docs: DataFrame, name: str) -> str:
     return name
 
 
+def _numbered(docs: DataFrame, row: str) -> DataFrame:
+    """The documents with a number each, stored: files that are read again can be cut differently and give others."""
+    return columns.staged(docs.withColumn(row, F.monotonically_increasing_id()))
+
+
 def _without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select(row), row, "left_anti").drop(row)
 
@@ -38,14 +43,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group with equal texts."""
     row = _free_name(docs, "_row")
-    docs = docs.withColumn(row, F.monotonically_increasing_id())
+    docs = _numbered(docs, row)
     return _without(docs, row, exact_dedup.exact_duplicates(docs, carried=(row,)).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group whose fingerprints are linked."""
     row = _free_name(docs, "_row")
-    docs = docs.withColumn(row, F.monotonically_increasing_id())
+    docs = _numbered(docs, row)
     return _without(docs, row, simhash.near_duplicates(docs, id_col=row).where(F.col(row) != F.col("component_id")))
 
 

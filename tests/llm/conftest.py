@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, length long, row string"
@@ -38,3 +40,13 @@ def odd_docs(spark, odd_texts, tmp_path_factory):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return spark.createDataFrame([], SCHEMA)
+
+
+@pytest.fixture(scope="session")
+def restless():
+    """Makes a table give its rows in another order each time it is read, as files do that are cut differently."""
+    def shuffled(batches):
+        table = pa.Table.from_batches(batches)
+        yield from table.take(np.random.default_rng().permutation(len(table))).combine_chunks().to_batches()
+
+    return lambda table: table.coalesce(1).mapInArrow(shuffled, table.schema)

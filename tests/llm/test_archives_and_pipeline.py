@@ -69,6 +69,16 @@ def test_pipeline_stages_keep_the_columns(spark, odd_docs, data_root, tmp_path):
     assert counts[1] == len(lowered) and counts[2] <= counts[1] and counts[3] == counts[2]
 
 
+@pytest.mark.parametrize("stage", ["drop_copies", "drop_near_duplicates"])
+def test_one_of_each_group_stays_in_any_order(spark, restless, stage):
+    import corpus_pipeline
+
+    texts = [" ".join(f"w{k}of{n}" for k in range(80)) for n in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:15] * 2)), "doc_id long, text string")
+    found = getattr(corpus_pipeline, stage)(spark, restless(docs), "")
+    assert sorted(r.text for r in found.collect()) == sorted(texts)
+
+
 def test_pipeline_runs_whole(spark, data_root):
     import corpus_pipeline
 
