@@ -248,13 +248,14 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     One row per row of ``docs``: the id, n_bytes, n_removed, n_spans, kept_sha256, ``carried`` columns, and
     with ``keep_text`` what is left as ``kept_text`` (a character that a cut splits is left out). Null texts
-    are empty. ``docs`` is read more than once and must give its rows in the same order, as stored tables do.
+    are empty. ``docs`` is read once and stored with row numbers, by which the steps find its texts again.
     """
     if length < HASHED_BYTES:
         raise ValueError(f"strings must have {HASHED_BYTES} bytes at least")
     columns.prepare(docs.sparkSession)
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.coalesce(text_col, F.lit("")).alias("text"),
-                        F.col(id_col).alias("id"), *(F.col(c).alias(f"carried_{c}") for c in carried))
+    texts = columns.staged(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.coalesce(text_col, F.lit("")).alias("text"),
+        F.col(id_col).alias("id"), *(F.col(c).alias(f"carried_{c}") for c in carried)))
     windows = repeated_windows(texts.select("row", "text"), length).groupBy("row").agg(
         F.collect_list(F.struct("first", "last")).alias("windows"))
     names = [id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256", *carried, *["kept_text"] * keep_text]

@@ -83,7 +83,7 @@ def test_suffix_order_and_repeats():
 
 
 @pytest.mark.parametrize("crowd", [suffix_dedup.CROWD, 1])
-def test_repeated_passages(odd_docs, odd_texts, monkeypatch, crowd):
+def test_repeated_passages(odd_docs, odd_texts, restless, monkeypatch, crowd):
     monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
     length, counts = 60, {}
     texts = [(t or "").encode() for _, t in odd_texts]
@@ -99,8 +99,9 @@ def test_repeated_passages(odd_docs, odd_texts, monkeypatch, crowd):
         spans = sum(i - 1 not in gone for i in gone)
         left = bytes(b for i, b in enumerate(t) if i not in gone)
         want.append((doc_id, len(t), len(gone), spans, hashlib.sha256(left).hexdigest(), left.decode(errors="ignore")))
-    got = suffix_dedup.remove_repeats(odd_docs, length, keep_text=True).collect()
-    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    for docs in odd_docs, restless(odd_docs):
+        got = suffix_dedup.remove_repeats(docs, length, keep_text=True).collect()
+        assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
 
 
 def test_empty_tables(no_docs):
