@@ -33,14 +33,15 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
-def staged(frame: DataFrame) -> DataFrame:
+def staged(frame: DataFrame, **options: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
     Like ``checkpoint``, this keeps what is costly or must not change; the files are compressed.
+    ``options`` go to the Parquet writer.
     """
     spark = frame.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/staged-{uuid.uuid4()}"
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -54,16 +54,14 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the largest id
     (one of them if ids are repeated) is written as a response and the others as revisits of it.
-    A null payload is empty; a null URL gives records without a target. ``pages`` is read twice
-    and must give its rows in the same order, as stored tables do.
+    A null payload is empty; a null URL gives records without a target. ``pages`` is read once
+    and stored with row numbers, by which revisits name their originals.
     """
-    spark = pages.sparkSession
-    checkpoint_dir(spark)
-    rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("string").alias("id"),
-                        F.col(id_col).alias("order"), F.regexp_replace(url_col, r"[\x00-\x20]+", "").alias("url"),
-                        F.coalesce(html_col, F.lit("")).alias("html")).withColumns(
-        {"digest": sha1_base32(F.col("html")), "size": F.octet_length("html")})
-    payloads = rows.where(F.col("size") >= min_revisit_bytes).select("row", "order", "digest").checkpoint()
+    rows = columns.staged(pages.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("string").alias("id"), F.col(id_col).alias("order"),
+        F.regexp_replace(url_col, r"[\x00-\x20]+", "").alias("url"), F.coalesce(html_col, F.lit("")).alias("html")).withColumns(
+        {"digest": sha1_base32(F.col("html")), "size": F.octet_length("html")}), compression="zstd")
+    payloads = rows.where(F.col("size") >= min_revisit_bytes).select("row", "order", "digest")
     keep = payloads.groupBy("digest").agg(F.max(F.struct("order", "row")).alias("keep"), F.count("*").alias("n")).where("n > 1")
     revisits = payloads.join(keep, "digest").where("row != keep.row").select(
         "row", F.col("keep.row").alias("original")).checkpoint()

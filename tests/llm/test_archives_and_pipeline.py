@@ -38,6 +38,20 @@ def test_equal_payloads_are_revisits(spark, pages):
                    (5, 0, "response", 0), (6, 50_000, "response", 0), (7, 5, "response", 0), (7, 5, "revisit", 7)]
 
 
+def test_revisits_name_an_equal_page_in_any_order(spark, restless, tmp_path):
+    # Made-up pages: 20 payloads that occur once, and 20 that occur twice.
+    html = {i: f"<p>page {i % 40}</p>" for i in range(60)}
+    pages = spark.createDataFrame([(i, "http://a.example/", h) for i, h in html.items()], "page_id long, url string, html string")
+    warc.write_archives(restless(pages), str(tmp_path / "a"))
+    got = {r.capture_id: r for r in warc.read_captures(spark, str(tmp_path / "a")).collect()}
+    page = {c: int(r.metadata[0].fields["pageId"]) for c, r in got.items()}
+    stored = [r.response.payload.decode() for r in got.values() if r.response.record_type == "response"]
+    assert sorted(stored) == sorted(set(html.values()))
+    for c, r in got.items():
+        if r.response.record_type == "revisit":
+            assert html[page[r.response.refers_to]] == html[page[c]]
+
+
 def test_digest_is_base_32(spark):
     import base64
     import hashlib
