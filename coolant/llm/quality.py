@@ -54,13 +54,17 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
 def ngram_shares(data: np.ndarray, offsets: np.ndarray, words: Words) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
     """For words and for character 3-grams: the bucket of each, and where each text's begin.
 
-    3-grams that reach into the next text are left to the former; a text shorter than that has none of its own.
+    3-grams that reach into the next text are left out, so a text has the same ones whatever stands beside it.
     """
     spread = (words.hashes * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(53)
     wide = data.astype(np.uint32)
     packed = wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:] if len(data) > 2 else wide[:0]
     grams = (packed * np.uint32(0x9E3779B1)) >> np.uint32(21)
-    return (spread.astype(np.int64), words.bounds), (grams.astype(np.int64) + BUCKETS, np.minimum(offsets, len(grams)))
+    whole = np.ones(len(data), bool)
+    for left in 1, 2:
+        whole[offsets[offsets >= left] - left] = False
+    begins = np.flatnonzero(whole)
+    return (spread.astype(np.int64), words.bounds), (grams[begins].astype(np.int64) + BUCKETS, np.searchsorted(begins, offsets))
 
 
 class QualityModel(NamedTuple):
@@ -103,9 +107,12 @@ def statistics(data: np.ndarray, offsets: np.ndarray, words: Words) -> dict[str,
 
 
 def log_odds(model: QualityModel, data: np.ndarray, offsets: np.ndarray, words: Words) -> np.ndarray:
-    total = np.zeros(len(offsets) - 1)
+    n = len(offsets) - 1
+    total = np.zeros(n)
     for buckets, bounds in ngram_shares(data, offsets, words):
-        total += columns.sums(model.weights[buckets], bounds) / np.maximum(1, np.diff(bounds))
+        counts = np.diff(bounds)
+        # Added up text by text: differences of a running sum would be rounded by the texts before.
+        total += np.bincount(np.repeat(np.arange(n), counts), model.weights[buckets], n) / np.maximum(1, counts)
     return model.slope * total + model.shift
 
 

@@ -6,9 +6,11 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from coolant.llm import language, quality, sampling, toxicity
+from coolant.llm import columns, language, quality, sampling, toxicity
 
 WHITE = r"\x20\x09-\x0D"
 
@@ -32,6 +34,18 @@ def test_quality_statistics(odd_docs, odd_texts):
         assert r.kept == (not r.base_failed)
 
 
+def test_quality_depends_on_the_own_text_alone(odd_texts):
+    texts = [t for _, t in odd_texts]
+    model = quality.QualityModel(np.random.default_rng(3).normal(size=2 * quality.BUCKETS), 1.0, 0.0)
+
+    def scores(some):
+        data, offsets = columns.flat(pa.array(some, pa.large_string()))
+        return quality.log_odds(model, data, offsets, quality.find_words(data, offsets)).tolist()
+
+    alone = [scores([t])[0] for t in texts]
+    assert scores(texts) == alone and scores(texts[::-1]) == alone[::-1]
+
+
 @pytest.fixture(scope="module")
 def accuracy(spark, data_root):
     """Share of right predictions by label among held-out documents."""
