@@ -42,7 +42,15 @@ def staged(frame: DataFrame, **options: str) -> DataFrame:
     spark = frame.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/staged-{uuid.uuid4()}"
     frame.write.options(**options).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    stored.staged_in = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove the files of a table that ``staged`` returned, once nothing reads them any more."""
+    path = stored.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(stored.staged_in)
+    path.getFileSystem(stored.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def utf8(column: pa.Array) -> pa.Array:
