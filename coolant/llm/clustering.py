@@ -82,7 +82,7 @@ def cluster(vectors: DataFrame, start: list[list[int]], rounds: int, id_col: str
     spark = vectors.sparkSession
     columns.prepare(spark)
     kind = vectors.schema[id_col].dataType.simpleString()
-    centroids = np.array(start, np.int64).reshape(len(start), -1)
+    centroids = np.array(start, np.int64).reshape(len(start), len(start[0]) if start else 0)
     k, size = centroids.shape
     if not k:
         return spark.createDataFrame([], f"`{id_col}` {kind}, cluster int, distance long, cluster_inertia long, "

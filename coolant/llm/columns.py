@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,19 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
+_noting: list[list[DataFrame]] = []
+
+
+@contextmanager
+def noted(tables: list[DataFrame]) -> Iterator[None]:
+    """Add every table that ``staged`` stores meanwhile to ``tables``."""
+    _noting.append(tables)
+    try:
+        yield
+    finally:
+        _noting.pop()
+
+
 def staged(frame: DataFrame, **options: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
@@ -44,6 +58,8 @@ def staged(frame: DataFrame, **options: str) -> DataFrame:
     frame.write.options(**options).parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     stored.staged_in = path
+    for tables in _noting:
+        tables.append(stored)
     return stored
 
 

@@ -152,9 +152,17 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
                    id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = False) -> DataFrame:
-    """Encode documents and pack their pieces into sequences of at most ``capacity`` tokens."""
+    """Encode documents and pack their pieces into sequences of at most ``capacity`` tokens.
+
+    Token ids take the most room by far, so with ``keep_ids`` pieces are numbered and stored once,
+    only numbers and lengths are packed, and each piece then gets its place.
+    """
     pieces = token_pieces(docs, tokenizer, capacity, end_id, id_col, text_col, keep_ids)
-    return pack(pieces, capacity).withColumnRenamed("id", id_col)
+    if not keep_ids:
+        return pack(pieces, capacity).withColumnRenamed("id", id_col)
+    pieces = columns.staged(pieces.withColumn("number", F.monotonically_increasing_id()))
+    places = pack(pieces.select("number", "length"), capacity).drop("length")
+    return pieces.join(places, "number").drop("number").withColumnRenamed("id", id_col)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

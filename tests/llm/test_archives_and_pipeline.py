@@ -99,3 +99,22 @@ def test_pipeline_runs_whole(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert packed.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 1024").count() == 0
     assert packed.count() > 0
+
+
+def test_stages_remove_working_tables_of_earlier_ones(spark, odd_docs, tmp_path):
+    import corpus_pipeline
+
+    corpus_pipeline.drop_copies(spark, odd_docs, "").write.parquet(str(tmp_path / "1"))
+    before = [table.staged_in for table in corpus_pipeline._working_tables]
+    lazy = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(str(tmp_path / "1")), "")
+    assert before and all(not os.path.exists(path) for path in before)
+    count = lazy.count()
+    assert corpus_pipeline.drop_copies(spark, lazy, "").count() == count  # what the input is read from stays
+
+
+@pytest.mark.parametrize("number", range(5))
+def test_stages_take_an_empty_table(spark, no_docs, data_root, number):
+    import corpus_pipeline
+
+    found = corpus_pipeline.STAGES[number][1](spark, no_docs, os.path.join(data_root, "sf0.001"))
+    assert found.count() == 0 and (number == 4 or found.dtypes == no_docs.dtypes)
