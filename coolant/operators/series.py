@@ -95,49 +95,38 @@ def rolling_known(df: DataFrame, keys: Sequence[str], order: Sequence[str], colu
                   sizes: Sequence[int], prefix: str | None = None) -> DataFrame:
     """Mean and sample deviation of the last n known earlier values, for each n.
 
-    Uses prefix sums over the known values: the running sums before the row, minus the same
-    sums n known values back (a lag that ignores NULLs). Values are shifted by the series'
-    first known value first, which keeps the sums small and the variance accurate. Undefined
-    statistics (no values, or the deviation of a single value) are 0.0.
+    The statistics are taken over known rows alone, up to and including each, and every row then
+    takes those of the latest known row before it. Equal values have deviation 0, whatever came
+    before them. Undefined statistics (no values, or the deviation of a single value) are 0.0.
     """
     prefix = prefix or column
-    w = _window(keys, order)
-    whole = Window.partitionBy(*keys)
-    x = F.col(column)
-    base = df.withColumn("__shift", F.first(column, ignorenulls=True).over(whole))
-    base = base.withColumns({
-        "__dx": x - F.col("__shift"),
-        "__known": x.isNotNull().cast("long"),
-    })
-    incl = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    base = base.withColumns({
-        "__s1": F.when(x.isNotNull(), F.sum("__dx").over(incl)),
-        "__s2": F.when(x.isNotNull(), F.sum(F.col("__dx") * F.col("__dx")).over(incl)),
-    })
-    pw = past(keys, order)
-    base = base.withColumns({
-        "__c": F.coalesce(F.sum("__known").over(pw), F.lit(0)),
-        "__t1": F.coalesce(F.last("__s1", ignorenulls=True).over(pw), F.lit(0.0)),
-        "__t2": F.coalesce(F.last("__s2", ignorenulls=True).over(pw), F.lit(0.0)),
-    })
-    cols = {}
-    drops = ["__shift", "__dx", "__known", "__s1", "__s2", "__c", "__t1", "__t2"]
-    for n in sizes:
-        b1 = F.coalesce(F.expr(f"lag(__s1, {n + 1}) IGNORE NULLS").over(w), F.lit(0.0))
-        b2 = F.coalesce(F.expr(f"lag(__s2, {n + 1}) IGNORE NULLS").over(w), F.lit(0.0))
-        cols[f"__w1_{n}"] = F.col("__t1") - b1
-        cols[f"__w2_{n}"] = F.col("__t2") - b2
-        drops += [f"__w1_{n}", f"__w2_{n}"]
-    base = base.withColumns(cols)
-    out = {}
+    value = F.col(column).cast("double")
+    known = Window.partitionBy(*keys, value.isNull()).orderBy(*order)
+    own, names = {}, []
     for n in sizes:
-        k = F.least(F.col("__c"), F.lit(n)).cast("double")
-        s1, s2 = F.col(f"__w1_{n}"), F.col(f"__w2_{n}")
-        mean = F.when(k > 0, F.col("__shift") + s1 / k).otherwise(F.lit(0.0))
-        var = F.greatest(F.lit(0.0), (s2 - s1 * s1 / k) / (k - 1.0))
-        out[f"{prefix}_roll_mean_{n}"] = mean
-        out[f"{prefix}_roll_std_{n}"] = F.when(k > 1, F.sqrt(var)).otherwise(F.lit(0.0))
-    return base.withColumns(out).drop(*drops)
+        latest = known.rowsBetween(1 - n, Window.currentRow)
+        for statistic, function in (("mean", F.avg), ("std", F.stddev_samp)):
+            names.append(f"{prefix}_roll_{statistic}_{n}")
+            own[f"__{names[-1]}"] = F.when(value.isNotNull(), F.coalesce(function(value).over(latest), F.lit(0.0)))
+    base = df.withColumns(own)
+    before = past(keys, order)
+    return base.withColumns({c: F.coalesce(F.last(f"__{c}", ignorenulls=True).over(before), F.lit(0.0)) for c in names}).drop(*own)
+
+
+def mark_runs(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, carried: Sequence[str],
+              tie: str, run_col: str = "run") -> DataFrame:
+    """Cut each series of ``rows`` into runs at the events of a second table.
+
+    ``run_col`` counts the events of the series at or before the row's time. The ``carried`` columns
+    come from the latest of them (ties: the largest ``tie``), and are NULL before the first. Running
+    sums that start anew at each event take ``run_col`` as a further key.
+    """
+    marks = events.select(*keys, time, F.lit(0).alias("__row"), F.col(tie).alias("__tie"),
+                          F.struct(*carried).alias("__event"))
+    both = rows.withColumn("__row", F.lit(1)).unionByName(marks, allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys).orderBy(time, "__row", "__tie").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = both.withColumns({run_col: F.count("__event").over(so_far), "__event": F.last("__event", ignorenulls=True).over(so_far)})
+    return both.where("__row = 1").select(*rows.columns, run_col, *(F.col(f"__event.{c}").alias(c) for c in carried))
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from coolant.functions import energy as E
 from coolant.functions.control import recommendation_columns
-from coolant.functions.timecols import floor_ts
+from coolant.functions.timecols import add_seconds, floor_ts
 from coolant.operators.asof import asof_join
-from coolant.plans.trace import build_fleet_power, build_hall_specs, build_trace_once
+from coolant.plans.trace import build_fleet_power, build_hall_specs, build_trace_once, valid_u
 from coolant.plans.weather import build_weather_hourly
 from coolant.session import job_dir
 from coolant.sources import sinks
@@ -56,8 +56,7 @@ def build_hall_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_hourly_energy(trace_once: DataFrame, context: DataFrame, weather: DataFrame) -> DataFrame:
     """Hall-hour energy table from readings, hall context and clean hourly weather."""
-    fp = build_fleet_power(trace_once, context.drop("hall_site_id").join(
-        context.select("hall_id", "hall_site_id"), "hall_id"))
+    fp = build_fleet_power(trace_once, context)
     fp = fp.where(F.col("u").isNotNull()).withColumn("hour", floor_ts("ts", HOUR))
     hourly = fp.groupBy("hall_id", "hour").agg(F.avg("u").alias("cpu_utilization"),
                                                 F.avg("fleet_it_kw").alias("it_power_kw"))
@@ -94,6 +93,45 @@ def hall_hourly_energy(spark: SparkSession, data_dir: str, output_dir: str | Non
     return sinks.read_back(spark, out).select(*HOURLY_COLUMNS)
 
 
+LATE_AFTER_HOURS = 2
+
+
+def late_data_correction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Correct the stored hourly energy table for readings that came over two hours after their hour.
+
+    Only hall-hours with a late reading are computed again and replaced; all others stay as they
+    were. The first run writes the table from the readings that were in time. Later runs find the
+    corrected table and leave it as it is. Returns the corrected hours with the figures from
+    readings in time and from all.
+    """
+    out = output_dir or job_dir(spark, data_dir, "hourly_energy_corrected")
+    context, weather = build_hall_context(spark, data_dir), build_weather_hourly(spark, data_dir)
+    hour = floor_ts("ts", HOUR)
+    late = F.coalesce(F.col("ingested_at") > add_seconds("hour", (1 + LATE_AFTER_HOURS) * HOUR), F.lit(False))
+    readings = build_trace_once(read_table(spark, data_dir, "workload_trace")).where(valid_u().isNotNull()).withColumn(
+        "hour", hour).withColumn("late", late)
+
+    def energy(some: DataFrame) -> DataFrame:
+        return build_hourly_energy(some.drop("hour", "late"), context, weather).withColumn("date", F.to_date("hour"))
+
+    if not sinks.has_data(spark, f"{out}/hourly"):
+        sinks.replace_partitions(energy(readings.where("not late")), f"{out}/hourly", ["date"])
+    counts = readings.groupBy("hall_id", "hour").agg(
+        F.count("*").alias("readings"), F.count_if("late").alias("late_readings")).where("late_readings > 0").checkpoint()
+    touched = readings.join(counts.select("hall_id", "hour"), ["hall_id", "hour"], "left_semi")
+    after = energy(touched).checkpoint()
+    sinks.replace_rows(spark, after, f"{out}/hourly", ["hall_id", "hour"], ["date"])
+
+    def figures(table: DataFrame, when: str) -> DataFrame:
+        return table.select("hall_id", "hour", F.col("it_power_kw").alias(f"it_power_{when}_kw"),
+                            F.col("total_power_kw").alias(f"total_power_{when}_kw"))
+
+    report = counts.join(figures(energy(touched.where("not late")), "before"), ["hall_id", "hour"], "left").join(
+        figures(after, "after"), ["hall_id", "hour"], "left")
+    return report.select("hall_id", "hour", "readings", "late_readings", "it_power_before_kw", "it_power_after_kw",
+                         "total_power_before_kw", "total_power_after_kw")
+
+
 def build_daily_kpis(hourly: DataFrame) -> DataFrame:
     mode = F.col("cooling_mode")
     known_modes = F.count(mode)
@@ -138,6 +176,24 @@ def esg_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_esg(hourly_energy_for(spark, data_dir))
 
 
+def esg_report_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the daily energy and carbon report with site names as CSV and Parquet; return what the CSV gives back.
+
+    A new export replaces the former files. It is an error if either copy has lost or gained rows.
+    """
+    out = output_dir or job_dir(spark, data_dir, "esg_report")
+    sites = read_table(spark, data_dir, "sites").select("site_id", "site_name", "country_code")
+    report = esg_summary(spark, data_dir).join(sites, "site_id", "left").select(
+        "site_id", "site_name", "country_code", "date", "energy_kwh", "co2_t", "cost_krw", "water_l").checkpoint()
+    sinks.write_table(report, f"{out}/parquet")
+    exported = sinks.export_csv(report, f"{out}/csv")
+    rows = [t.count() for t in (report, sinks.read_back(spark, f"{out}/parquet"), exported)]
+    if len(set(rows)) > 1:
+        raise RuntimeError(f"rows of the report, its Parquet copy and its CSV copy differ: {rows}")
+    return exported
+
+
+
 def build_mode_distribution(hourly: DataFrame, by=("site_id",)) -> DataFrame:
     counts = hourly.where(F.col("cooling_mode").isNotNull()).groupBy(*by, "cooling_mode").agg(
         F.count("*").alias("hours"))

@@ -8,6 +8,8 @@ looks only at strictly earlier rows, so no feature sees its own or a later targe
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -240,6 +242,41 @@ def forecast_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
     return back.select("hall_id", "timestamp", "it_power_kw", "chiller_power_kw", *FEATURE_COLUMNS)
 
 
+NAMED_FEATURES = ["chiller_power_kw_lag_1", "chiller_power_kw_lag_288", "outdoor_temp_c_lag_12",
+                  "outdoor_temp_c_roll_mean_288", "cpu_utilization_roll_mean_12", "cpu_utilization_roll_std_12",
+                  "outdoor_humidity_roll_std_288", "pue_lag_3"]
+_FEATURE_NAME = re.compile(r"(.+)_(lag|roll_mean|roll_std)_([1-9][0-9]*)")
+
+
+def add_named_features(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add lag and rolling features by name: ``<column>_lag_n``, ``_roll_mean_n`` or ``_roll_std_n``, n from 1.
+
+    Only known values of the hall's earlier rows count. A feature of a column that the table lacks is
+    0.0; any other name is an error. All features share the table's partitioning by hall.
+    """
+    lags, rolling = {}, {}
+    for name in dict.fromkeys(names):
+        parts = _FEATURE_NAME.fullmatch(name)
+        if not parts:
+            raise ValueError(f"not a feature name: {name}")
+        column, kind, n = parts[1], parts[2], int(parts[3])
+        if column not in table.columns:
+            lags[name] = F.lit(0.0)
+        elif kind == "lag":
+            lags[name] = lag_known(KEYS, ORDER, column, n).cast("double")
+        else:
+            rolling.setdefault(column, set()).add(n)
+    found = table.withColumns({f"__named_{name}": value for name, value in lags.items()})
+    for column, sizes in rolling.items():
+        found = rolling_known(found, KEYS, ORDER, column, sorted(sizes), prefix=f"__named_{column}")
+    return found.select(*table.columns, *(F.col(f"__named_{name}").alias(name) for name in dict.fromkeys(names)))
+
+
+def features_by_name(spark: SparkSession, data_dir: str, names: Sequence[str] = NAMED_FEATURES) -> DataFrame:
+    """Lag and rolling features of any training-table column, one column per requested name."""
+    return add_named_features(build_training_table(spark, data_dir), names).select("hall_id", "timestamp", *names)
+
+
 def build_sequence_windows(training: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Windows of the previous ``length`` rows' features with the row's IT power as target."""
     w = Window.partitionBy(*KEYS).orderBy(*ORDER)

@@ -7,6 +7,8 @@ it scales with the number of readings and halls.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from coolant.functions import energy as E
 from coolant.functions.control import recommendation_columns
 from coolant.functions.timecols import col
 from coolant.operators.asof import asof_join
+from coolant.operators.series import mark_runs
+from coolant.plans.alarms import build_alarm_events
 from coolant.sources.tables import read_table
 
 ZONES = ("east", "west")
@@ -251,20 +255,21 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_pid(readings: DataFrame, kp=PID_KP, ki=PID_KI, kd=PID_KD, setpoint=PID_SETPOINT_C,
-              dt=PID_DT) -> DataFrame:
+              dt=PID_DT, runs: Sequence[str] = ()) -> DataFrame:
     """Replay a PID controller on each hall's zone temperature, in time order.
 
-    State starts at zero, so the first row's derivative is its full error.
+    State starts at zero, so the first row's derivative is its full error. It starts anew wherever
+    a column of ``runs`` changes; these columns are returned too.
     """
     rows = readings.where(F.col("zone_temp").isNotNull())
-    w = Window.partitionBy("hall_id").orderBy("ts", "reading_id")
+    w = Window.partitionBy("hall_id", *runs).orderBy("ts", "reading_id")
     e = F.lit(setpoint) - F.col("zone_temp")
     rows = rows.withColumn("error", e)
     integral = F.sum(F.col("error") * dt).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     deriv = (F.col("error") - F.lag("error", 1, 0.0).over(w)) / dt
     rows = rows.withColumns({"integral": integral, "__d": deriv})
     out = kp * F.col("error") + ki * F.col("integral") + kd * F.col("__d")
-    return rows.select("reading_id", "hall_id", "ts", "error", "integral", out.alias("output"))
+    return rows.select("reading_id", "hall_id", "ts", "error", "integral", out.alias("output"), *runs)
 
 
 def pid_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,6 +277,25 @@ def pid_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_pid(read_table(spark, data_dir, "plant_readings"))
 
 
+def build_pid_runs(readings: DataFrame, status: DataFrame) -> DataFrame:
+    """How the controller did between scenario changes, if each change resets it.
+
+    One row per run with a reading. A reading at the very time of a change comes after it.
+    """
+    changes = build_alarm_events(status).where(F.col("level").isin("WARN", "INFO"))
+    known = readings.where(F.col("zone_temp").isNotNull())
+    runs = mark_runs(known, changes, ["hall_id"], "ts", ["scenario"], tie="log_id")
+    return build_pid(runs, runs=["run", "scenario"]).groupBy("hall_id", "run").agg(
+        F.min("ts").alias("started_at"), F.coalesce(F.first("scenario"), F.lit("normal")).alias("scenario"),
+        F.count("*").alias("readings"), F.avg(F.abs("error")).alias("mean_abs_error"),
+        F.max(F.abs("output")).alias("max_abs_output")).drop("run")
+
+
+def pid_scenario_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PID runs of every hall between the scenario changes in its status log."""
+    return build_pid_runs(read_table(spark, data_dir, "plant_readings"), read_table(spark, data_dir, "status_log"))
+
+
 def sample_every_n(spark: SparkSession, data_dir: str, n: int = VALIDATION_SAMPLE_EVERY) -> DataFrame:
     """Every n-th plant reading of each hall in time order (the validation sample)."""
     plant = read_table(spark, data_dir, "plant_readings", ["reading_id", "hall_id", "ts"])

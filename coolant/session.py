@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import threading
 
 from pyspark.sql import SparkSession
 
+_shipping = threading.Lock()
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -94,29 +97,29 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if getattr(sc, "_coolant_shipped", False):
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="coolant-package-")), "coolant.zip")
-    with zipfile.ZipFile(target, "w") as archive:
-        for root, _, names in os.walk(pkg_dir):
-            for name in sorted(names):
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    archive.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(target)
-    sc._coolant_shipped = True
-
-
-def map_groups(df, key: str, fn, schema, order_cols=()):
-    """Apply ``fn(key_value, rows)`` to the rows of every key, spread over all task slots.
-
-    For CPU-bound work per key (model fits, recursions) on small inputs: adaptive execution
-    would coalesce a grouped shuffle of small data into very few tasks, and the planner drops
-    an explicit repartition placed before a grouped operator. Here the rows are
-    hash-partitioned by ``key`` into one partition per core, sorted within partitions by
-    ``key`` (then ``order_cols``), and streamed: only one key's rows are held at a time.
-    ``fn`` returns a pandas DataFrame matching ``schema``.
+    with _shipping:  # jobs may be started side by side
+        if getattr(sc, "_coolant_shipped", False):
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="coolant-package-")), "coolant.zip")
+        with zipfile.ZipFile(target, "w") as archive:
+            for root, _, names in os.walk(pkg_dir):
+                for name in sorted(names):
+                    if name.endswith(".py"):
+                        full = os.path.join(root, name)
+                        archive.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+        sc.addPyFile(target)
+        sc._coolant_shipped = True
+
+
+def map_series(df, key: str, fn, schema, order_cols=(), together: int = 128):
+    """Apply ``fn(rows)`` to the rows of up to ``together`` keys at a time, spread over all task slots.
+
+    For CPU-bound work on series (recursive forecasts) on small inputs: adaptive execution would
+    coalesce a grouped shuffle of small data into very few tasks, and the planner drops an explicit
+    repartition placed before a grouped operator. Here the rows are hash-partitioned by ``key`` into
+    one partition per core, sorted within partitions by ``key`` (then ``order_cols``), and streamed, so
+    a task holds the rows of ``together`` keys at most. ``fn`` returns a pandas DataFrame matching ``schema``.
     """
     import numpy as np
     import pandas as pd
@@ -129,26 +132,18 @@ def map_groups(df, key: str, fn, schema, order_cols=()):
     parted = df.repartition(n, F.xxhash64(F.col(key))).sortWithinPartitions(key, *order_cols)
 
     def run(batches):
-        pending, current = [], None
+        pending, keys, current = [], 0, None
         for b in batches:
-            if b.empty:
-                continue
-            keys = b[key].to_numpy()
-            change = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-            starts = np.concatenate([[0], change])
-            ends = np.concatenate([change, [len(b)]])
-            for s, e in zip(starts, ends):
-                k = keys[s]
-                if current is not None and k != current:
-                    out = fn(current, pd.concat(pending, ignore_index=True))
-                    if len(out):
-                        yield out
-                    pending = []
-                current = k
+            own = b[key].to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])) if len(b) else []
+            for s, e in zip(starts, [*starts[1:], len(b)]):
+                if not pending or own[s] != current:
+                    if keys == together:
+                        yield fn(pd.concat(pending, ignore_index=True))
+                        pending, keys = [], 0
+                    current, keys = own[s], keys + 1
                 pending.append(b.iloc[s:e])
         if pending:
-            out = fn(current, pd.concat(pending, ignore_index=True))
-            if len(out):
-                yield out
+            yield fn(pd.concat(pending, ignore_index=True))
 
     return parted.mapInPandas(run, schema)

@@ -86,3 +86,33 @@ def upsert(spark: SparkSession, new_rows: DataFrame, path: str, key: Sequence[st
     deduped = deduped.select(*merged.columns).checkpoint(eager=True)
     replace_partitions(deduped, path, partition_cols)
     return deduped
+
+
+def replace_rows(spark: SparkSession, new_rows: DataFrame, path: str, key: Sequence[str],
+                 partition_cols: Sequence[str]) -> None:
+    """Put ``new_rows`` in place of the stored rows with the same key.
+
+    Only partitions that hold new rows are read and written again; their other rows stay as they are.
+    """
+    checkpoint_dir(spark)
+    new_rows = new_rows.checkpoint()
+    touched = new_rows.select(*partition_cols).distinct()
+    others = read_back(spark, path).join(touched, list(partition_cols), "left_semi").join(
+        new_rows.select(*key), list(key), "left_anti")
+    replace_partitions(new_rows.unionByName(others.select(*new_rows.columns)).checkpoint(), path, partition_cols)
+
+
+# Quotes are doubled, NULL is an empty field and empty text a quoted one, and blanks and line breaks stay.
+CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def export_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write (replace) a table as CSV files with a header that give every value back, and read them.
+
+    Text returns character for character and NULL stays apart from empty text.
+    """
+    df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
+    # Spark reads empty fields as the null value, and then every text equal to it as NULL: it must be none that occurs.
+    return df.sparkSession.read.schema(df.schema).options(
+        **CSV_OPTIONS, nullValue="\0", emptyValue="", multiLine="true").csv(path)

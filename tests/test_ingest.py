@@ -36,7 +36,8 @@ def test_upsert_on_growing_input(spark, tmp_path):
 
 
 def test_unfitted_model_cannot_be_saved(spark, tmp_path):
-    from coolant.plans.models import make_pipeline, save_model
+    from coolant.models.boosting import Settings
+    from coolant.plans.models import save_model
 
     with pytest.raises(ValueError):
-        save_model(spark, make_pipeline("it_power_kw"), str(tmp_path / "m"), "it_load", ["hour"], {})
+        save_model(spark, Settings(), str(tmp_path / "m"), "it_load")
