@@ -32,26 +32,25 @@ def asof_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     w = Window.partitionBy("__asof_rk").orderBy("__asof_rt")
     r = right.select(F.col(right_key).alias("__asof_rk"), epoch_micros(right_ts).alias("__asof_rt"),
                      F.col(right_ts).alias("__asof_rts"), *right_columns)
-    r = r.withColumn("__asof_rnext", F.lead("__asof_rt").over(w))
-    summary = r.groupBy("__asof_rk").agg(F.min("__asof_rt").alias("__asof_first"), F.max("__asof_rt").alias("__asof_last"))
-    start_b = F.floor(F.col("__asof_rt") / b_us)
-    end_b = F.when(F.col("__asof_rnext").isNull(), start_b).otherwise(F.floor((F.col("__asof_rnext") - 1) / b_us))
-    r_buckets = r.withColumn("__asof_b", F.explode(F.sequence(start_b, end_b)))
-
-    lt = epoch_micros(left_ts)
-    probe = (F.when(F.col("__asof_first").isNull(), F.lit(None).cast("long"))
-             .when(lt < F.col("__asof_first"), F.col("__asof_first") if before_first == "first" else F.lit(None).cast("long"))
-             .when(lt >= F.col("__asof_last"), F.col("__asof_last"))
-             .otherwise(lt))
-    l = (left.join(summary, left[left_key] == summary["__asof_rk"], "left")
-         .withColumn("__asof_probe", probe)
-         .withColumn("__asof_pb", F.floor(F.col("__asof_probe") / b_us))
-         .drop("__asof_rk", "__asof_first", "__asof_last"))
+    # One row: the span of all right rows. Intervals at the ends of a key reach to its ends, and left
+    # times outside are moved there, so left rows need no bounds of their own key.
+    span = F.broadcast(r.agg(F.min("__asof_rt").alias("__asof_lo"), F.max("__asof_rt").alias("__asof_hi")))
+    r = r.withColumns({"__asof_next": F.lead("__asof_rt").over(w), "__asof_nth": F.row_number().over(w)}).join(span, how="left")
+    start = F.col("__asof_rt")
+    if before_first == "first":
+        start = F.when(F.col("__asof_nth") == 1, F.col("__asof_lo")).otherwise(start)
+    r = r.withColumns({"__asof_from": start, "__asof_to": F.coalesce("__asof_next", F.col("__asof_hi") + 1)})
+    r = r.withColumn("__asof_b", F.explode(F.sequence(F.floor(F.col("__asof_from") / b_us),
+                                                      F.floor((F.col("__asof_to") - 1) / b_us))))
+    probe = F.least(epoch_micros(left_ts), "__asof_hi")
+    if before_first == "first":
+        probe = F.greatest(probe, "__asof_lo")
+    l = left.join(span, how="left").withColumn("__asof_probe", probe).drop("__asof_lo", "__asof_hi").withColumn(
+        "__asof_pb", F.floor(F.col("__asof_probe") / b_us))
     # Names are unique across both sides, so the condition uses plain column names.
     cond = ((F.col("__asof_pb") == F.col("__asof_b")) & (F.col(left_key) == F.col("__asof_rk"))
-            & (F.col("__asof_rt") <= F.col("__asof_probe"))
-            & (F.col("__asof_rnext").isNull() | (F.col("__asof_probe") < F.col("__asof_rnext"))))
-    joined = l.join(r_buckets, cond, "left")
+            & (F.col("__asof_from") <= F.col("__asof_probe")) & (F.col("__asof_probe") < F.col("__asof_to")))
+    joined = l.join(r.drop("__asof_lo", "__asof_hi"), cond, "left")
     out = [F.col(c) for c in left.columns] + [F.col(c) for c in right_columns]
     if matched_ts_col:
         out.append(F.col("__asof_rts").alias(matched_ts_col))

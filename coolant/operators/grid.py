@@ -16,27 +16,6 @@ from coolant.functions.timecols import epoch_micros, epoch_seconds, from_epoch_m
 CHUNK_SECONDS = 86_400
 
 
-def time_grid(bounds: DataFrame, keys: Sequence[str], start_col: str, end_col: str,
-              step_seconds: int, out_col: str = "timestamp") -> DataFrame:
-    """Every ``step_seconds`` from ``start_col`` to ``end_col`` (inclusive) per key row.
-
-    Both bounds are expected on the grid. Output: keys + ``out_col``.
-    """
-    per_chunk = max(1, CHUNK_SECONDS // step_seconds)
-    s = epoch_seconds(start_col)
-    n_points = F.floor((epoch_seconds(end_col) - s) / step_seconds) + 1
-    chunked = (bounds
-               .where(F.col(start_col).isNotNull() & F.col(end_col).isNotNull())
-               .select(*keys, s.alias("__s"), n_points.alias("__n"))
-               .where(F.col("__n") >= 1)
-               .withColumn("__c", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                       F.floor((F.col("__n") - 1) / per_chunk)))))
-    lo = F.col("__c") * per_chunk
-    hi = F.least(F.col("__n") - 1, lo + per_chunk - 1)
-    pts = chunked.withColumn("__i", F.explode(F.sequence(lo, hi)))
-    return pts.select(*keys, from_epoch_seconds(F.col("__s") + F.col("__i") * step_seconds).alias(out_col))
-
-
 def resample_linear(df: DataFrame, keys: Sequence[str], ts_col: str, columns: Sequence[str],
                     step_seconds: int) -> DataFrame:
     """Upsample rows to a finer regular grid by linear interpolation in time.

@@ -1,18 +1,17 @@
 """Workload-trace jobs: re-send removal, server and fleet power, 5-minute slots and grids.
 
 The trace is the largest table. Re-sends are removed with a keyed aggregate (partial
-aggregation before the shuffle); per-hall grids are generated in day-sized chunks and joined
-to the readings on (hall, slot).
+aggregation before the shuffle); a hall's grid is made from its readings, each followed by the
+empty slots up to the next, so the trace is read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coolant.functions import energy as E
-from coolant.functions.timecols import floor_ts
-from coolant.operators.grid import time_grid
+from coolant.functions.timecols import add_seconds, epoch_seconds, floor_ts
 from coolant.operators.series import fill_forward_backward as ffill_bfill
 from coolant.operators.series import interpolate_linear as interpolate_op
 from coolant.session import job_dir
@@ -115,12 +114,13 @@ def dedupe_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_hall_grid(trace_once: DataFrame) -> DataFrame:
     """Each hall's readings on a complete 5-minute grid from its first to last slot."""
-    slots = build_slot_readings(trace_once)
-    bounds = slots.groupBy("hall_id").agg(F.min("slot").alias("__lo"), F.max("slot").alias("__hi"))
-    grid = time_grid(bounds, ["hall_id"], "__lo", "__hi", FIVE_MINUTES, "timestamp")
-    readings = slots.select("hall_id", F.col("slot").alias("timestamp"), valid_u().alias("avg_cpu"),
-                            "avg_mem", "avg_assigned_mem", "it_power_kw")
-    return grid.join(readings, ["hall_id", "timestamp"], "left")
+    slots = build_slot_readings(trace_once).withColumn("avg_cpu", valid_u())
+    following = F.lead("slot").over(Window.partitionBy("hall_id").orderBy("slot"))
+    # A row stands for its own slot and the empty ones up to the next reading.
+    empty = F.coalesce((epoch_seconds(following) - epoch_seconds("slot")) / FIVE_MINUTES - 1, F.lit(0)).cast("int")
+    grid = slots.withColumn("__after", empty).withColumn("__after", F.explode(F.sequence(F.lit(0), F.col("__after"))))
+    return grid.select("hall_id", add_seconds("slot", F.col("__after") * FIVE_MINUTES).alias("timestamp"),
+                       *(F.when(F.col("__after") == 0, F.col(c)).alias(c) for c in MEASURES))
 
 
 def hall_grid_5min(spark: SparkSession, data_dir: str) -> DataFrame:
