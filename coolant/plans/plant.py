@@ -18,6 +18,8 @@ from coolant.functions.timecols import col
 from coolant.operators.asof import asof_join
 from coolant.operators.series import mark_runs
 from coolant.plans.alarms import build_alarm_events
+from coolant.session import job_dir
+from coolant.sources import sinks
 from coolant.sources.tables import read_table
 
 ZONES = ("east", "west")
@@ -173,8 +175,12 @@ def validate_readings(plant: DataFrame, policy: str = "flag") -> DataFrame:
     raise ValueError(f"unknown policy {policy!r}")
 
 
-def validate_telemetry(spark: SparkSession, data_dir: str, policy: str = "flag") -> DataFrame:
-    """Every plant reading with the sorted names of the physical rules it breaks."""
+def validate_telemetry(spark: SparkSession, data_dir: str, policy: str = "flag", output_dir: str | None = None) -> DataFrame:
+    """Every plant reading with the sorted names of the physical rules it breaks.
+
+    How many readings break each rule is written to ``<output>/rule_counts``, whatever the policy.
+    """
+    sinks.write_table(violation_counts(spark, data_dir), f"{output_dir or job_dir(spark, data_dir, 'telemetry_rules')}/rule_counts")
     return validate_readings(read_table(spark, data_dir, "plant_readings"), policy)
 
 

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from coolant.operators.series import rolling_known
-from coolant.plans import energy_report, features, plant
+from coolant.plans import energy_report, features, plant, requests, weather
 from coolant.sources import sinks
 from tests.compare import assert_frames_match
 
@@ -103,3 +103,20 @@ def test_controller_starts_anew_at_scenario_changes(spark):
                                spark.createDataFrame(status, "log_id int, hall_id int, ts timestamp_ntz, scenario string, max_return_temp_c double"))
     assert sorted(map(tuple, got.drop("hall_id").collect())) == [
         (minutes(0), "normal", 2, 2.5, 10.5), (minutes(30), "server_surge", 2, 0.5, 3.5)]
+
+
+def test_jobs_report_what_they_left_out(spark, small_dir, tmp_path):
+    out = str(tmp_path)
+    accepted = requests.validate_requests(spark, small_dir, out)
+    rejected = spark.read.parquet(f"{out}/rejected").toPandas()
+    assert accepted.count() + len(rejected) == len(pd.read_parquet(os.path.join(small_dir, "forecast_requests.parquet")))
+    assert (rejected["failed_rules"].str.len() > 0).all()
+
+    served = requests.recent_history(spark, small_dir, out).select("request_id").distinct().count()
+    assert served + spark.read.parquet(f"{out}/without_history").count() == accepted.count()
+
+    violations = plant.validate_telemetry(spark, small_dir, output_dir=out).toPandas()["violations"].explode().dropna()
+    assert {r["rule"]: r["count"] for r in spark.read.parquet(f"{out}/rule_counts").collect()} == violations.value_counts().to_dict()
+
+    weather.weather_hourly_clean(spark, small_dir, out)
+    assert {r.stage for r in spark.read.parquet(f"{out}/null_counts").collect()} == {"raw", "clean"}
