@@ -61,8 +61,8 @@ def weather_hourly_clean(spark: SparkSession, data_dir: str, output_dir: str | N
     """Clean hourly weather per station, written partitioned by station and month.
 
     Partitions are replaced per station and month, so a later fetch of a month replaces the
-    earlier one. Failed or unparsable landings go to a quarantine table with the reason, and the
-    counts of ``null_profile`` to ``<output>/null_counts``.
+    earlier one. Failed or unparsable landings go to a quarantine table with the reason, and counts
+    of missing values before and after cleaning to ``<output>/null_counts``.
     Returns the written table read back.
     """
     out = output_dir or job_dir(spark, data_dir, "weather_hourly")
@@ -71,8 +71,8 @@ def weather_hourly_clean(spark: SparkSession, data_dir: str, output_dir: str | N
     staged = clean.withColumn("month", F.date_format("timestamp", "yyyyMM"))
     sinks.replace_partitions(staged, f"{out}/hourly", ["station_code", "month"])
     sinks.write_table(landing_quarantine(landings), f"{out}/quarantine")
-    sinks.write_table(null_profile(spark, data_dir), f"{out}/null_counts")
     back = sinks.read_back(spark, f"{out}/hourly")
+    sinks.write_table(_null_counts(landing_items(landings), "raw").unionByName(_null_counts(back, "clean")), f"{out}/null_counts")
     return back.select("station_code", "timestamp", *WEATHER_MEASURES)
 
 
