@@ -32,6 +32,7 @@ from coolant.llm.columns import words_only
 
 GRAM = 6  # bytes of the strings by which toxic and ordinary text are compared
 WINDOW, OVERLAP = 64, 16
+TAIL = bytes(range(1, 9))  # zstandard begins no match in the last 8 bytes, so these, which no text has, end every window
 TOXIC_BYTES, ORDINARY_BYTES = 12_000, 8_000
 TOXIC_SHARE = 0.1  # of documents, as far as the calibration is concerned
 
@@ -123,7 +124,7 @@ class WindowScorer:
     def evidence(self, words: bytes) -> tuple[float, ...]:
         """1, and three measures of the bytes that the toxic dictionary saves; all 0 if it saves none."""
         toxic, ordinary = (c.compress for c in self.compressors)
-        windows = (words[i:i + WINDOW] for i in range(0, max(1, len(words) - OVERLAP), WINDOW - OVERLAP))
+        windows = (words[i:i + WINDOW] + TAIL for i in range(0, max(1, len(words) - OVERLAP), WINDOW - OVERLAP))
         saved = [max(0, len(ordinary(w)) - len(toxic(w))) for w in windows]
         total = sum(saved)
         return 1.0, math.log1p(total), math.log1p(1000 * total / len(words)), max(saved) / 4
@@ -132,33 +133,50 @@ class WindowScorer:
 def fit_weights(evidence: np.ndarray, labels: np.ndarray, ridge: float = 0.1, steps: int = 30) -> np.ndarray:
     """Logistic regression by Newton steps, as if ``TOXIC_SHARE`` of all documents were toxic.
 
-    Without examples, every document gets that share as its probability.
+    A step that would raise the loss is halved until it doesn't, so few or well separated examples
+    don't drive the weights away. Without examples, every document gets that share as its probability.
     """
     importance = np.where(labels == 1, TOXIC_SHARE / max(1, labels.sum()), (1 - TOXIC_SHARE) / max(1, (1 - labels).sum()))
     importance *= len(labels)
     usual = np.zeros(evidence.shape[1])
     usual[0] = math.log(TOXIC_SHARE / (1 - TOXIC_SHARE))
+
+    def loss(weights: np.ndarray) -> float:
+        z = evidence @ weights
+        return importance @ (np.logaddexp(0, z) - labels * z) + ridge / 2 * np.sum((weights - usual) ** 2)
+
     weights = usual.copy()
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(evidence @ weights, -30, 30)))
         gradient = evidence.T @ (importance * (p - labels)) + ridge * (weights - usual)
         curve = (evidence * (importance * p * (1 - p))[:, None]).T @ evidence + ridge * np.eye(len(weights))
-        weights = weights - np.linalg.solve(curve, gradient)
+        step = np.linalg.solve(curve, gradient)
+        while np.abs(step).max() > 1e-9 and loss(weights - step) > loss(weights):
+            step /= 2
+        weights = weights - step
     return weights
 
 
-def fit(samples: list[tuple[int, str]]) -> ToxicityModel:
-    """Train on (label, text) pairs, label 1 for toxic. A third of them calibrates, the rest trains the dictionaries."""
-    # Copies of one document would make its chance words look typical, so each beginning counts once.
-    alike = {(t := words_only(text))[:48]: (int(label), t) for label, text in samples}
-    texts = list(alike.values())
-    training = [x for i, x in enumerate(texts) if i % 3]
-    dictionaries = train_dictionaries([t for label, t in training if label], [t for label, t in training if not label])
-    scorer = WindowScorer(dictionaries)
-    rest = texts[::3]
-    weights = fit_weights(np.array([scorer.evidence(t) for _, t in rest]).reshape(-1, 4),
-                          np.array([label for label, _ in rest], float))
-    return ToxicityModel(dictionaries, tuple(weights))
+def fit(samples: list[tuple[int, str]], folds: int = 3) -> ToxicityModel:
+    """Train on (label, text) pairs, label 1 for toxic.
+
+    The curve is calibrated on every text, each compared by dictionaries trained without its fold;
+    the model's own dictionaries are then trained on all texts.
+    """
+    # Copies of one document would make its chance words look typical, so equal texts with one label count once.
+    texts = list(dict.fromkeys((int(label), words_only(text)) for label, text in samples))
+
+    def train(some: list[tuple[int, bytes]]) -> Dictionaries:
+        return train_dictionaries([t for label, t in some if label], [t for label, t in some if not label])
+
+    evidence, labels = [], []
+    for fold in range(folds):
+        scorer = WindowScorer(train([x for i, x in enumerate(texts) if i % folds != fold]))
+        for label, text in texts[fold::folds]:
+            evidence.append(scorer.evidence(text))
+            labels.append(label)
+    weights = fit_weights(np.array(evidence).reshape(-1, 4), np.array(labels, float))
+    return ToxicityModel(train(texts), tuple(weights))
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text",

@@ -88,6 +88,22 @@ def test_ordinary_windows_compress_alike():
     assert scorer.evidence(toxicity.words_only("Go away, GRUBNIX! Past the river."))[1] > 0
 
 
+def test_texts_that_begin_alike_all_count():
+    # Invented words; "grubnix" stands for an insult. All texts share their first 60 bytes.
+    start = "every letter of this kind opens with the same long greeting "
+    samples = [(i % 2, start + f"and{i} then " + ("you grubnix " if i % 2 else "best wishes ") + f"number{i}") for i in range(60)]
+    model = toxicity.fit(samples)
+    scorer = toxicity.WindowScorer(model.dictionaries)
+    chance = lambda text: float(np.dot(scorer.evidence(toxicity.words_only(text)), model.weights))
+    assert chance(start + "you grubnix") > 0 > chance(start + "best wishes")
+
+
+def test_separated_examples_keep_weights_finite():
+    evidence = np.array([[1, 0, 0, 0]] * 50 + [[1, 3, 4, 1]] * 2, float)
+    weights = toxicity.fit_weights(evidence, np.array([0] * 50 + [1] * 2, float))
+    assert np.abs(weights).max() < 20 and evidence[0] @ weights < 0 < evidence[-1] @ weights
+
+
 def test_odd_rows(odd_docs, odd_texts, no_docs):
     model = toxicity.fit([(0, "one text"), (1, "another text")])
     assert sorted(r.doc_id or 0 for r in toxicity.score(odd_docs, model).collect()) == sorted(i or 0 for i, _ in odd_texts)
