@@ -85,11 +85,17 @@ class ChunkEncoder:
         return [raw[a:b] for a, b in zip(at, at[1:])]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-        """The ids of each text."""
+        """The ids of each text. Those that hold a special string are encoded whole."""
         raw = data.tobytes()
-        if any(token in raw for token in self.bpe.special):
-            ids, at = self.bpe.encode(data, offsets)
-            return [ids[a:b] for a, b in zip(at, at[1:])]
+        special = [token for token in self.bpe.special if token in raw]
+        if special:
+            texts = [raw[a:b] for a, b in zip(offsets, offsets[1:])]
+            whole = [any(token in text for token in special) for text in texts]
+            if any(whole):
+                plain = [text for text, w in zip(texts, whole) if not w]
+                found = {True: iter(self._encode_all([text for text, w in zip(texts, whole) if w])),
+                         False: iter(self.encode(np.frombuffer(b"".join(plain), np.uint8), np.cumsum([0, *map(len, plain)])))}
+                return [np.frombuffer(next(found[w]), self.bpe.dtype) if w else next(found[w]) for w in whole]
         cuts, first = chunk_ends(data, offsets)
         chunks = [raw[a:b] for a, b in zip(cuts, cuts[1:])]
         if self.size > KEPT_BYTES:

@@ -63,6 +63,18 @@ def test_chunks_are_reused_and_joins_repaired(library):
     assert set(encoder.kept) == known
 
 
+def test_only_texts_with_special_strings_pass_the_chunks_by(library):
+    with open(PATH, encoding="utf-8") as file:
+        bpe = byte_bpe.ByteBpe(byte_bpe.Vocabulary(file.read(), byte_bpe.character_classes().tobytes()))
+    encoder = chunk_encode.ChunkEncoder(bpe)
+    # The special string lies within the third text, and across the end of the first.
+    texts = ["plain words <|endof", "text|> and more", "an <|endoftext|> inside", "", "plain words again"]
+    raw = [t.encode() for t in texts]
+    found = encoder.encode(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    assert [ids.tolist() for ids in found] == [ids_of(library, t) for t in texts]
+    assert b"plain words again" in b"".join(encoder.kept) and b"inside" not in b"".join(encoder.kept)
+
+
 def test_packing_is_whole_and_gapless(spark, odd_docs, odd_texts, library):
     rows = packing.pack_documents(odd_docs, PATH, capacity=64, keep_ids=True).toPandas()
     assert (rows.groupby("sequence_id").length.sum() <= 64).all()
