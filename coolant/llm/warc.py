@@ -93,6 +93,19 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         "compression", "gzip").text(path)
 
 
+def _headers(lines: list[str]) -> dict[str, str]:
+    """Named fields. A line that begins with white space continues the one before; lines without a colon are left out."""
+    found: dict[str, str] = {}
+    name = None
+    for line in lines:
+        if line[:1] in (" ", "\t") and name is not None:
+            found[name] += " " + line.strip()
+        elif ":" in line:
+            name, value = line.split(":", 1)
+            found[name] = value.strip()
+    return found
+
+
 def parse_records(archive: bytes, with_payload: bool) -> Iterator[dict]:
     """The records of one archive. Blocks are taken by their length, so payloads may hold anything."""
     if archive[:2] == b"\x1f\x8b":
@@ -100,7 +113,7 @@ def parse_records(archive: bytes, with_payload: bool) -> Iterator[dict]:
     at = archive.find(b"WARC/")
     while at >= 0:
         head = archive.index(b"\r\n\r\n", at)
-        headers = dict(line.split(": ", 1) for line in archive[at:head].decode().split(CRLF)[1:])
+        headers = _headers(archive[at:head].decode(errors="replace").split(CRLF)[1:])
         block = archive[head + 4:head + 4 + int(headers["Content-Length"])]
         kind, payload, fields = headers["WARC-Type"], None, {}
         digest = headers.get("WARC-Payload-Digest", "").removeprefix("sha1:") or None
@@ -108,7 +121,7 @@ def parse_records(archive: bytes, with_payload: bool) -> Iterator[dict]:
             payload = block[block.find(b"\r\n\r\n") + 4:]
             digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         elif kind == "metadata":
-            fields = dict(line.split(": ", 1) for line in block.decode().split(CRLF) if ": " in line)
+            fields = _headers(block.decode(errors="replace").split(CRLF))
         yield {"record_id": headers["WARC-Record-ID"], "concurrent_to": headers.get("WARC-Concurrent-To"),
                "record_type": kind, "refers_to": headers.get("WARC-Refers-To"), "target_uri": headers.get("WARC-Target-URI"),
                "date": headers.get("WARC-Date"), "payload_digest": digest,

@@ -118,3 +118,13 @@ def test_stages_take_an_empty_table(spark, no_docs, data_root, number):
 
     found = corpus_pipeline.STAGES[number][1](spark, no_docs, os.path.join(data_root, "sf0.001"))
     assert found.count() == 0 and (number == 4 or found.dtypes == no_docs.dtypes)
+
+
+def test_unusual_header_lines_are_read():
+    # A record made up for the test: no blank behind a colon, a line without a colon, and a continued line.
+    block = b"a: 1\r\n"
+    archive = (b"WARC/1.0\r\nWARC-Type:metadata\r\nno colon here\r\nWARC-Record-ID: <x>\r\nWARC-Target-URI: http://a/\r\n b\r\n"
+               b"Content-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block))
+    record, = warc.parse_records(archive, True)
+    assert (record["record_id"], record["record_type"], record["target_uri"]) == ("<x>", "metadata", "http://a/ b")
+    assert record["fields"] == [("a", "1")]
