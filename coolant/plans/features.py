@@ -96,11 +96,11 @@ def build_training_table(spark: SparkSession, data_dir: str, keep_raw: bool = Fa
 
 
 def training_table_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Training table written partitioned by hall and date, and read back."""
+    """Training table written partitioned by hall and date, and read back; an error if rows are missing then."""
     out = output_dir or job_dir(spark, data_dir, "training_table")
     table = build_training_table(spark, data_dir).withColumn("date", F.to_date("timestamp"))
-    sinks.replace_partitions(table, out, ["hall_id", "date"], cluster=True)
-    back = sinks.read_back(spark, out)
+    rows = sinks.replace_partitions(table, out, ["hall_id", "date"], cluster=True)
+    back = sinks.read_whole(spark, out, rows)
     return back.select(*TRAINING_COLUMNS)
 
 

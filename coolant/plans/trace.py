@@ -182,14 +182,14 @@ def ingest_trace(spark: SparkSession, trace: DataFrame, table_dir: str) -> DataF
 
     Re-sends keep the earliest arrival, bad rows go to ``<table_dir>/quarantine`` with the
     failed checks, good rows are merged on trace_id into ``<table_dir>/trace``. Returns the
-    whole written trace table read back.
+    whole written trace table read back; an error if rows are missing then.
     """
     checked = build_trace_checks(build_trace_once(trace))
     good = checked.where(F.size("failed_checks") == 0).select(*TRACE_OUT, "ingested_at")
     bad = checked.where(F.size("failed_checks") > 0).select(*TRACE_OUT, "ingested_at", "failed_checks")
-    sinks.upsert(spark, good, f"{table_dir}/trace", ["trace_id"], ["ingested_at"], ["date"])
+    stored = sinks.upsert(spark, good, f"{table_dir}/trace", ["trace_id"], ["ingested_at"], ["date"])
     sinks.upsert(spark, bad, f"{table_dir}/quarantine", ["trace_id"], ["ingested_at"], ["date"])
-    back = sinks.read_back(spark, f"{table_dir}/trace")
+    back = sinks.read_whole(spark, f"{table_dir}/trace", stored.count())
     return back.select(*[F.col(c) for c in TRACE_OUT])
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coolant.session import checkpoint_dir
@@ -38,8 +38,8 @@ def has_data(spark: SparkSession, path: str) -> bool:
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
-                       fmt: str = "parquet", cluster: bool = False) -> None:
-    """Write ``df``, replacing only the partitions it holds.
+                       fmt: str = "parquet", cluster: bool = False) -> int:
+    """Write ``df``, replacing only the partitions it holds, and return the number of rows written.
 
     With ``cluster`` the rows are first hash-partitioned by the partition columns over all
     task slots, so each output folder gets one file and folders are written in parallel. Use
@@ -48,8 +48,10 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
     """
     if cluster:
         df = df.repartition(max(1, df.sparkSession.sparkContext.defaultParallelism), *partition_cols)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    written = Observation()
+    (df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))
+    return written.get["rows"]
 
 
 def write_table(df: DataFrame, path: str, partition_cols: Sequence[str] = (),
@@ -65,6 +67,14 @@ def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     return spark.read.format(fmt).load(path)
 
 
+def read_whole(spark: SparkSession, path: str, rows: int, fmt: str = "parquet") -> DataFrame:
+    """Read a table back after a write; it is an error if it has fewer than the ``rows`` written."""
+    back = read_back(spark, path, fmt)
+    if (found := back.count()) < rows:
+        raise RuntimeError(f"{path} has {found} rows after {rows} were written")
+    return back
+
+
 def upsert(spark: SparkSession, new_rows: DataFrame, path: str, key: Sequence[str],
            keep_first_by: Sequence[str], partition_cols: Sequence[str]) -> DataFrame:
     """Merge ``new_rows`` into the table at ``path``: one row per key, the first by order wins.

@@ -83,3 +83,58 @@ def test_weekly_energy_groups_monday_weeks(spark):
     nxt = out["2024-03-04"]
     assert nxt.hours == 2 and nxt.energy_kwh == pytest.approx(230.0) and nxt.peak_it_kw == pytest.approx(200.0)
     assert nxt.cost_krw == pytest.approx(230.0 * 120) and nxt.co2_t == pytest.approx(230.0 * 0.459 / 1000)
+
+
+def test_daily_kpis(spark):
+    from coolant.plans.energy_report import build_daily_kpis
+
+    rows = [row(1, 0, 100.0, 130.0, "chiller"), row(1, 1, 300.0, 330.0, "free_cooling"), row(2, 1, None, None, None),
+            row(1, 24, 50.0, 60.0, None)]
+    first, second = build_daily_kpis(hourly(spark, rows)).orderBy("date").collect()
+    assert (first.site_id, str(first.date), first.hall_hours) == (1, "2024-03-01", 3)
+    assert (first.mean_it_kw, first.mean_total_kw, first.peak_it_kw, first.mean_cop) == (200.0, 230.0, 300.0, 4.0)
+    assert first.free_cooling_share == 0.5 and first.mean_chiller_kw is None and first.max_return_air_c == 25.0
+    assert second.free_cooling_share is None and second.hall_hours == 1
+
+
+def test_carbon_leaves_out_unknown_modes_and_powers(spark, monkeypatch):
+    from coolant.plans import energy_report
+
+    table = hourly(spark, [row(1, 0, 90.0, 100.0, "chiller"), row(2, 0, 90.0, 200.0, "chiller"), row(1, 1, 90.0, None, "chiller"),
+                           row(1, 2, 90.0, 999.0, None), row(1, 3, 90.0, 100.0, "hybrid", site=2)])
+    monkeypatch.setattr(energy_report, "hourly_energy_for", lambda spark, data_dir: table)
+    found = {(r.site_id, r.cooling_mode): r.kg_co2_per_hour for r in energy_report.carbon_by_mode(spark, "").collect()}
+    assert found == {(1, "chiller"): pytest.approx(150 * 0.459), (2, "hybrid"): pytest.approx(45.9)}
+
+
+def test_benchmark_gap_and_bands(spark):
+    from coolant.plans.energy_report import build_benchmark_gap
+
+    kpis = spark.createDataFrame([(1, H.date(), 1.4), (2, H.date(), 1.8), (3, H.date(), 1.39), (4, H.date(), None)],
+                                 "site_id long, date date, mean_pue double")
+    found = {(r.site_id, r.benchmark): r for r in build_benchmark_gap(spark, kpis).collect()}
+    assert len(found) == 18
+    assert [found[s, "global_average"].band for s in (1, 2, 3)] == ["average", "inefficient", "efficient"]
+    assert found[1, "global_average"].ratio == pytest.approx(1.4 / 1.58)
+    assert found[2, "domestic_public"].gap_pct == pytest.approx((1.8 - 3.13) / 3.13 * 100)
+
+
+def test_what_if_scenarios(spark):
+    from coolant.plans.energy_report import build_what_if
+
+    # 1,000 CPU servers of 200 to 500 W at half load take 350 kW; at 15 degrees the COP is 6.
+    context = spark.createDataFrame([(1, 1000, None, 200.0, 500.0, 300.0, 1500.0, 18.0, 100.0)],
+                                    "hall_id long, n_cpu_servers int, n_gpu_servers int, cpu_idle_w double, cpu_max_w double, "
+                                    "gpu_idle_w double, gpu_max_w double, supply_c double, flow_kg_s double")
+    found = {r.scenario: r for r in build_what_if(spark, hourly(spark, [row(1, 0, 1.0, 1.0, None, temp=15.0)]), context).collect()}
+    normal, surge, failure, heat = (found[s] for s in ("normal", "server_surge", "chiller_failure", "heat_wave"))
+    assert normal.it_power_kw == pytest.approx(350.0) and normal.unmet_load_kw == 0
+    assert normal.return_air_c == pytest.approx(18 + 350 / (100 * 1.005))
+    assert surge.u == pytest.approx(0.65) and surge.it_power_kw == pytest.approx(395.0)
+    assert failure.unmet_load_kw == pytest.approx(175.0)
+    assert failure.chiller_power_kw == pytest.approx(normal.chiller_power_kw / 2)
+    assert failure.return_air_c == pytest.approx(18 + 525 / (100 * 1.005))
+    assert heat.outdoor_temp_c == 38.0 and heat.chiller_power_kw == pytest.approx(350 / (6 - 2.3))
+    for r in found.values():
+        assert r.total_power_kw == pytest.approx(1.05 * r.it_power_kw + r.chiller_power_kw)
+        assert r.pue == pytest.approx(r.total_power_kw / r.it_power_kw)

@@ -82,3 +82,50 @@ def test_forecast_payload_shapes(spark):
     assert three["timestamp"].tolist() == [pd.Timestamp("2024-01-01 02:00:00")] and three["outdoor_temp_c"].isna().all()
     six = out[out.forecast_id == 6].sort_values("timestamp")["outdoor_temp_c"].tolist()
     assert six[0] == 1.0 and pd.isna(six[1])
+
+
+def test_degree_days_take_the_mean_of_the_day(spark):
+    from coolant.plans.weather import build_degree_days
+
+    rows = [("a", "2024-07-01 00:00", 20.0), ("a", "2024-07-01 23:00", 30.0), ("a", "2024-07-01 12:00", None),
+            ("a", "2024-07-02 00:00", 10.0), ("b", "2024-07-01 00:00", None)]
+    table = spark.createDataFrame(rows, "station_code string, t string, outdoor_temp_c double").selectExpr(
+        "station_code", "cast(t as timestamp_ntz) as timestamp", "outdoor_temp_c")
+    found = {(r.station_code, r.timestamp.day, r.timestamp.hour): r.cooling_degree_days for r in build_degree_days(table).collect()}
+    assert found == {("a", 1, 0): 7.0, ("a", 1, 23): 7.0, ("a", 1, 12): 7.0, ("a", 2, 0): 0.0, ("b", 1, 0): None}
+
+
+def test_last_observed_looks_at_earlier_rows_only(spark, monkeypatch):
+    from coolant.plans import weather
+
+    rows = [(1, 0, 5.0, None, 1.0), (1, 5, None, 40.0, None), (1, 10, 7.0, None, 3.0), (2, 0, 9.0, 9.0, 9.0)]
+    table = spark.createDataFrame(rows, "forecast_id long, m int, outdoor_temp_c double, outdoor_humidity double, "
+                                        "outdoor_wind_speed double").selectExpr(
+        "forecast_id", "make_timestamp_ntz(2024, 1, 1, 0, m, 0) as timestamp", "* except (forecast_id, m)")
+    monkeypatch.setattr(weather, "weather_forecast_ingest", lambda spark, data_dir: table)
+    found = {(r[0], r[1].minute): tuple(r[2:]) for r in weather.last_observed(spark, "").collect()}
+    assert found == {(1, 0): (20.0, 50.0, 0.0), (1, 5): (5.0, 50.0, 1.0), (1, 10): (5.0, 40.0, 1.0), (2, 0): (20.0, 50.0, 0.0)}
+
+
+def test_stacked_weather_keeps_every_row(spark, small_dir):
+    from coolant.plans import weather
+
+    found = {r[0]: r for r in weather.union_batches(spark, small_dir).groupBy("source").agg(
+        {"*": "count", "forecast_id": "count", "station_code": "count"}).withColumnRenamed("count(1)", "rows").collect()}
+    assert found["observed"]["rows"] == weather.weather_hourly_clean(spark, small_dir).count()
+    assert found["observed"]["count(forecast_id)"] == 0
+    assert found["forecast"]["rows"] == weather.weather_forecast_ingest(spark, small_dir).count()
+
+
+def test_null_counts_add_up(spark, small_dir):
+    from coolant.plans import weather
+
+    found = weather.null_profile(spark, small_dir).toPandas()
+    clean = weather.weather_hourly_clean(spark, small_dir).toPandas()
+    after = found[found.stage == "clean"].set_index(["station_code", "column_name"])
+    for station, own in clean.groupby("station_code"):
+        for column in ("outdoor_temp_c", "outdoor_humidity", "outdoor_wind_speed"):
+            counts = after.loc[(station, column)]
+            assert (counts.nulls, counts.present) == (own[column].isna().sum(), own[column].notna().sum())
+    totals = (found.nulls + found.present).groupby([found.station_code, found.stage]).nunique()
+    assert (totals == 1).all() and found.groupby("stage").nulls.sum()["raw"] > found.groupby("stage").nulls.sum()["clean"]
