@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from coolant.plans import features
 
+QUERIES = [
+    "prediction_bounds",
+]
+
 
 def broadcast_keys(table) -> list[str]:
     """The left keys of every broadcast join in a table's plan."""
@@ -14,3 +20,8 @@ def broadcast_keys(table) -> list[str]:
 
 def test_feature_table_joins_weather_without_broadcast(spark, small_dir):
     assert not [keys for keys in broadcast_keys(features.build_feature_table(spark, small_dir)) if "timestamp" in keys]
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_joins_weather_without_broadcast(spark, small_dir, name):
+    assert not [keys for keys in broadcast_keys(getattr(features, name)(spark, small_dir)) if "timestamp" in keys]
