@@ -10,6 +10,7 @@ from coolant.plans import features
 
 QUERIES = [
     "prediction_bounds",
+    "quantile_interval",
 ]
 
 
