@@ -11,6 +11,7 @@ from coolant.plans import features
 QUERIES = [
     "prediction_bounds",
     "quantile_interval",
+    "residual_interval",
 ]
 
 
