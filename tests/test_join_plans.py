@@ -12,6 +12,7 @@ QUERIES = [
     "prediction_bounds",
     "quantile_interval",
     "residual_interval",
+    "rolling_features",
 ]
 
 
