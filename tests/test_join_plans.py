@@ -13,6 +13,7 @@ QUERIES = [
     "quantile_interval",
     "residual_interval",
     "rolling_features",
+    "sequence_windows",
 ]
 
 
