@@ -14,6 +14,7 @@ QUERIES = [
     "residual_interval",
     "rolling_features",
     "sequence_windows",
+    "forecast_accuracy",
 ]
 
 
