@@ -15,6 +15,7 @@ QUERIES = [
     "rolling_features",
     "sequence_windows",
     "forecast_accuracy",
+    "weather_features",
 ]
 
 
