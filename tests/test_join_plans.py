@@ -16,6 +16,7 @@ QUERIES = [
     "sequence_windows",
     "forecast_accuracy",
     "weather_features",
+    "calendar_features",
 ]
 
 
