@@ -17,6 +17,7 @@ QUERIES = [
     "forecast_accuracy",
     "weather_features",
     "calendar_features",
+    "diff_features",
 ]
 
 
