@@ -18,6 +18,7 @@ QUERIES = [
     "weather_features",
     "calendar_features",
     "diff_features",
+    "features_by_name",
 ]
 
 
