@@ -19,6 +19,7 @@ QUERIES = [
     "calendar_features",
     "diff_features",
     "features_by_name",
+    "lag_features",
 ]
 
 
