@@ -35,3 +35,10 @@ def test_feature_table_joins_weather_without_broadcast(spark, small_dir):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_joins_weather_without_broadcast(spark, small_dir, name):
     assert not [keys for keys in broadcast_keys(getattr(features, name)(spark, small_dir)) if "timestamp" in keys]
+
+
+def test_recent_history_joins_days_without_broadcast(spark, small_dir):
+    from coolant.plans.requests import build_recent_history, forecast_request_validation
+
+    found = build_recent_history(forecast_request_validation(spark, small_dir), features.build_training_table(spark, small_dir))
+    assert not [keys for keys in broadcast_keys(found) if "__day" in keys or "timestamp" in keys]
