@@ -42,3 +42,10 @@ def test_recent_history_joins_days_without_broadcast(spark, small_dir):
 
     found = build_recent_history(forecast_request_validation(spark, small_dir), features.build_training_table(spark, small_dir))
     assert not [keys for keys in broadcast_keys(found) if "__day" in keys or "timestamp" in keys]
+
+
+def test_forecast_steps_join_weather_without_broadcast(spark, small_dir):
+    from coolant.plans.forecast import hall_future
+
+    steps = hall_future(spark, small_dir, features.build_training_table(spark, small_dir), 2)
+    assert not [keys for keys in broadcast_keys(steps) if "timestamp" in keys]
