@@ -38,6 +38,12 @@ def test_interpolate_matches_pandas(spark, limit):
         assert np.allclose(got, want.to_numpy(), equal_nan=True), (k, got, want.to_numpy())
 
 
+def test_interpolation_sorts_once(spark):
+    rows = spark.createDataFrame([("a", 1, 1.0, None), ("a", 2, None, 2.0)], "k string, ts int, x double, y double")
+    plan = interpolate_linear(rows, ["k"], ["ts"], ["x", "y"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
 def test_fill_forward_backward_matches_pandas(spark):
     rng = random.Random(11)
     data = {k: random_values(rng, 30, 0.5) for k in range(4)}
