@@ -44,6 +44,13 @@ def test_interpolation_sorts_once(spark):
     assert plan.count("Sort [") == 1
 
 
+def test_short_gaps_are_filled_in_ascending_order(spark, small_dir):
+    from coolant.plans import trace
+
+    plan = trace.interpolate_linear(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert " DESC " not in plan
+
+
 def test_fill_forward_backward_matches_pandas(spark):
     rng = random.Random(11)
     data = {k: random_values(rng, 30, 0.5) for k in range(4)}
