@@ -130,3 +130,14 @@ def test_alarms_of_a_hall_days_behind_are_kept(spark, tmp_path):
     applied = jobs.kept_rows(spark, out, ["log_id", "level"]).where("level = 'ERROR'").collect()
     assert sorted(r.log_id for r in applied) == [1, 2, 3, 4, 5]
     assert jobs.dropped_count(spark, out) == 1  # the evaluation that came after a later one; the copy isn't counted
+
+
+def test_trace_stream_writes_one_file_for_each_date(spark, tmp_path):
+    rows = [(i, 1, 1, ts := BASE + dt.timedelta(hours=i), 0.5, 0.5, 0.5, 1.0, ts) for i in range(72)]
+    land(spark, rows, TRACE_SCHEMA, str(tmp_path / "in"))
+    stream = jobs.read_landing(spark, str(tmp_path / "in"), spark.createDataFrame([], TRACE_SCHEMA).schema)
+    jobs.run_trace_ingest(spark, stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    found = spark.read.parquet(str(tmp_path / "out" / "trace"))
+    dates = found.select("date").distinct().count()
+    assert found.count() == 72 and dates >= 3
+    assert len(found.inputFiles()) == found.select("date", "batch_id").distinct().count()
