@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from coolant.llm import columns, exact_dedup, packing, simhash, suffix_dedup, toxicity
 from coolant.session import checkpoint_dir
 
+# Passages of over fifty words are cut where they occur again. Fifty words of prose rarely take fewer bytes than this.
+PASSAGE_BYTES = 250
 
 _working_tables: list[DataFrame] = []
 
@@ -86,10 +88,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 @_stage
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes that occur again out of all texts; n_chars follows the text."""
+    """Cut passages of ``PASSAGE_BYTES`` that occur again out of all texts; n_chars follows the text."""
     rest = [c for c in docs.columns if c not in ("doc_id", "text")]
     packed = docs.select("doc_id", "text", F.struct(*rest, F.lit(0).alias("_")).alias("rest"))
-    cut = suffix_dedup.remove_repeats(packed, keep_text=True, carried=("rest",))
+    cut = suffix_dedup.remove_repeats(packed, length=PASSAGE_BYTES, keep_text=True, carried=("rest",))
     now = {c: F.col("rest").getField(c) for c in rest} | {"doc_id": F.col("doc_id"), "text": F.col("kept_text")}
     if "n_chars" in rest:
         now["n_chars"] = F.length("kept_text").cast(docs.schema["n_chars"].dataType)

@@ -93,6 +93,17 @@ def test_one_of_each_group_stays_in_any_order(spark, restless, stage):
     assert sorted(r.text for r in found.collect()) == sorted(texts)
 
 
+def test_a_shared_passage_of_over_fifty_words_is_cut(spark):
+    import corpus_pipeline
+
+    shared = " ".join(f"word{k}" for k in range(52))
+    texts = [" ".join(f"w{k}of{n}" for k in range(60)) for n in range(4)]
+    docs = spark.createDataFrame([(0, f"{texts[0]} {shared} {texts[1]}"), (1, f"{texts[2]}\n{shared}\n{texts[3]}")],
+                                 "doc_id long, text string")
+    found = corpus_pipeline.cut_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert [r.text for r in found] == [f"{texts[0]}  {texts[1]}", f"{texts[2]}\n\n{texts[3]}"]
+
+
 def test_pipeline_runs_whole(spark, data_root):
     import corpus_pipeline
 
