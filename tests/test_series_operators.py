@@ -135,3 +135,21 @@ def test_recent_history_matches_brute_force(spark):
         got = out[out.request_id == rid].sort_values("position")
         assert got["timestamp"].dt.to_pydatetime().tolist() == rows, rid
         assert got["position"].tolist() == list(range(1, len(rows) + 1))
+
+
+def test_rolling_sorts_once_and_goes_on_across_batches(spark):
+    rows = [(k, t, None if t % 5 == 0 else float(k * t * t % 7)) for k in (1, 2, 3) for t in range(30)]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = rolling_known(spark.createDataFrame(rows, "k int, t int, x double").repartition(2), ["k"], ["t"], "x", [2, 4])
+        assert found._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+        got = {(r.k, r.t): r for r in found.where("x > 2").collect()}  # the rows left out still count
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert len(got) == sum(x is not None and x > 2 for _, _, x in rows)
+    for (k, t), row in got.items():
+        for n in (2, 4):
+            known = [x for other, at, x in rows if other == k and at < t and x is not None][-n:]
+            assert row[f"x_roll_mean_{n}"] == pytest.approx(np.mean(known) if known else 0.0)
+            assert row[f"x_roll_std_{n}"] == pytest.approx(np.std(known, ddof=1) if len(known) > 1 else 0.0)
