@@ -49,3 +49,14 @@ def test_forecast_steps_join_weather_without_broadcast(spark, small_dir):
 
     steps = hall_future(spark, small_dir, features.build_training_table(spark, small_dir), 2)
     assert not [keys for keys in broadcast_keys(steps) if "timestamp" in keys]
+
+
+def test_forecast_errors_look_up_the_history_once(spark, small_dir):
+    from coolant.plans.forecast import forecast_errors
+    from coolant.plans.requests import build_recent_history, forecast_request_validation
+
+    def trace_reads(table) -> int:
+        return table._jdf.queryExecution().optimizedPlan().toString().count("Relation [trace_id")
+
+    history = build_recent_history(forecast_request_validation(spark, small_dir), features.build_training_table(spark, small_dir))
+    assert trace_reads(forecast_errors(spark, small_dir)) == trace_reads(history)
